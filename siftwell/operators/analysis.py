@@ -278,7 +278,7 @@ def pivot_indicators(summary: DataFrame, by: str = "independent_var_value", sep:
     its choice lists) so the pivot needs no extra pass to find it.
     """
     staged = summary.filter(F.col(by).isNotNull()).withColumn("__key", indicator_key(sep))
-    keys = [r.__key for r in staged.select("__key").distinct().orderBy("__key").collect()]
+    keys = [r["__key"] for r in staged.select("__key").distinct().orderBy("__key").collect()]
     wide = staged.groupBy(F.col(by).alias("district")).pivot("__key", keys).agg(F.first("numbers"))
     if fill is not None:
         wide = wide.na.fill(fill, subset=keys)

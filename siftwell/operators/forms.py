@@ -27,7 +27,8 @@ def _first_per_name(rows: DataFrame, keys: list[str], form_order: list[str]) ->
     # Form tables are small and fixed in size, so ordered windows over them are cheap.
     first = Window.partitionBy(*keys).orderBy("__rank", "row_no")
     kept = staged.withColumn("__n", F.row_number().over(first)).filter("__n = 1")
-    return kept.withColumn("ord", F.row_number().over(Window.orderBy("__rank", "row_no"))).drop("__n", "__rank")
+    order = Window.orderBy("__rank", "row_no")
+    return kept.withColumn("ord", F.row_number().over(order).cast("long")).drop("__n", "__rank")
 
 
 def strip_prefixes(c, prefixes: Sequence[str]):

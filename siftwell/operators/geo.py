@@ -1,9 +1,9 @@
 """Resolving typed place names to gazetteer codes.
 
-The gazetteer has one row per sub-district and a fixed size, so it is
-broadcast and the submission rows are never shuffled by place (one
-sub-district can hold a large share of the rows). Name matching runs on the
-distinct (governorate, value) pairs and is joined back.
+The gazetteer has one row per sub-district and a fixed size, so its lookups
+are broadcast (after a size check) and the submission rows are never shuffled
+by place: one sub-district can hold a large share of the rows. Name matching
+runs once per distinct (governorate, value) pair and is joined back.
 
 "Starts with the governorate" is an equi-join: every gazetteer code is
 expanded into all its prefixes, and the prefix equals the row's governorate.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import col, col_or_null, is_missing
 from siftwell.operators.logs import entry, log_rows
 from siftwell.operators.rows import first_per_key
+from siftwell.operators.sizing import checked_side, join_checked
+from siftwell.session import materialise
 
 INVALID_CODE_ISSUE = "The value entered is not a valid Pcode."
 DISTRICT_CONFLICT_ISSUE = "The district entered doesn't match corrected sub-district."
@@ -53,7 +55,7 @@ def code_set(gazetteer: DataFrame, level: str) -> DataFrame:
 def is_known(df: DataFrame, column: str, gazetteer: DataFrame, level: str, name: str) -> DataFrame:
     """Add boolean ``name``: the value is exactly a code of the level."""
     codes = code_set(gazetteer, level).withColumn("__hit", F.lit(True))
-    joined = df.join(F.broadcast(codes), col(column) == F.col("__code"), "left")
+    joined = join_checked(df, codes, col(column) == F.col("__code"), "left")
     return joined.withColumn(name, F.coalesce(F.col("__hit"), F.lit(False))).drop("__code", "__hit")
 
 
@@ -75,77 +77,103 @@ def resolve_from_child(df: DataFrame, sub: str = "g_sub_district", gov: str = "g
     return df.withColumn("district_code", code).withColumn("outcome", outcome)
 
 
-def _pairs(df: DataFrame, value: str, gov: str) -> DataFrame:
-    return df.select(col(gov).alias("__gov"), col(value).alias("__value")).distinct()
+# Name matching ---------------------------------------------------------------
+#
+# Typed names repeat across many interviews, so matching runs once per
+# distinct (governorate, value) pair. The pair table is written to the shared
+# checkpoint folder, which cuts its lineage: every later step reads the pairs
+# rather than recomputing the submissions.
 
+PAIR_KEYS = ["__gov", "__value"]
 
-def name_matches(df: DataFrame, gazetteer: DataFrame, level: str, value: str, gov: str) -> DataFrame:
-    """Per distinct (governorate, value): the code whose Arabic name, else
-    English name, equals the value exactly and uniquely within the governorate."""
-    pairs = _pairs(df.filter(col(value).isNotNull()), value, gov)
+
+def value_pairs(df: DataFrame, value: str, gov: str, gazetteer: DataFrame, level: str) -> DataFrame:
+    """Distinct (governorate, value) pairs whose value is filled, not a code
+    of the level, and whose governorate is filled (others have no candidate)."""
+    pairs = df.select(col(gov).alias("__gov"), col(value).alias("__value")).filter(
+        F.col("__gov").isNotNull() & F.col("__value").isNotNull()
+    ).distinct()
+    codes = code_set(gazetteer, level)
+    return join_checked(pairs, codes, F.col("__value") == F.col("__code"), "left_anti")
+
+
+def name_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFrame:
+    """Per pair: the code whose Arabic name, else English name, equals the
+    value exactly and uniquely within the governorate (``code``, ``matched_by``)."""
     names = with_prefixes(level_table(gazetteer, level))
-    out = pairs
+    found = {}
     for lang in ("ar", "en"):
-        hits = names.select(
-            F.col("prefix").alias("__gov"), F.col(f"name_{lang}").alias("__value"), F.col("code")
-        )
-        found = (
-            pairs.join(F.broadcast(hits), on=["__gov", "__value"], how="inner")
-            .groupBy("__gov", "__value")
+        hits = names.select(F.col("prefix").alias("__gov"), F.col(f"name_{lang}").alias("__value"), "code")
+        found[lang] = (
+            join_checked(pairs, hits, PAIR_KEYS, "inner")
+            .groupBy(*PAIR_KEYS)
             .agg(F.count_distinct("code").alias("n"), F.min("code").alias("code"))
-            .select("__gov", "__value", F.when(F.col("n") == 1, F.col("code")).alias(f"code_{lang}"))
+            .select(*PAIR_KEYS, F.when(F.col("n") == 1, F.col("code")).alias(f"code_{lang}"))
         )
-        out = out.join(found, on=["__gov", "__value"], how="left")
+    out = pairs.join(found["ar"], PAIR_KEYS, "left").join(found["en"], PAIR_KEYS, "left")
     code = F.coalesce("code_ar", "code_en")
     by = F.when(F.col("code_ar").isNotNull(), F.lit("arabic")).when(F.col("code_en").isNotNull(), F.lit("english"))
-    return out.select("__gov", "__value", code.alias("code"), by.alias("matched_by"))
+    return out.select(*PAIR_KEYS, code.alias("code"), by.alias("matched_by"))
 
 
-def substring_matches(df: DataFrame, gazetteer: DataFrame, level: str, value: str, gov: str) -> DataFrame:
-    """Per distinct (governorate, value): the code whose Arabic name occurs in
-    the value; the longest name wins and a tie between codes gives null."""
-    pairs = _pairs(df.filter(col(value).isNotNull()), value, gov)
+def substring_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFrame:
+    """Per pair: the code whose Arabic name occurs inside the value; the
+    longest name wins and a tie between codes gives null (``code``,
+    ``matched_name``). Pairs without a candidate are absent."""
     names = with_prefixes(level_table(gazetteer, level)).filter(
         F.col("name_ar").isNotNull() & (F.col("name_ar") != "")
     ).select(F.col("prefix").alias("__gov"), "code", "name_ar")
-    cand = pairs.join(F.broadcast(names), on="__gov", how="inner").filter(F.instr("__value", F.col("name_ar")) > 0)
-    per_len = cand.groupBy("__gov", "__value", F.length("name_ar").alias("len")).agg(
+    cand = join_checked(pairs, names, "__gov", "inner").filter(F.instr("__value", F.col("name_ar")) > 0)
+    per_len = cand.groupBy(*PAIR_KEYS, F.length("name_ar").alias("len")).agg(
         F.count_distinct("code").alias("n"), F.min("code").alias("code"), F.min("name_ar").alias("name")
     )
-    best = per_len.groupBy("__gov", "__value").agg(F.max_by(F.struct("n", "code", "name"), "len").alias("b"))
+    best = per_len.groupBy(*PAIR_KEYS).agg(F.max_by(F.struct("n", "code", "name"), "len").alias("b"))
     unique = F.col("b.n") == 1
     return best.select(
-        "__gov", "__value", F.when(unique, F.col("b.code")).alias("code"), F.when(unique, F.col("b.name")).alias("matched_name")
+        *PAIR_KEYS, F.when(unique, F.col("b.code")).alias("code"), F.when(unique, F.col("b.name")).alias("matched_name")
     )
 
 
-def attach(df: DataFrame, matches: DataFrame, value: str, gov: str) -> DataFrame:
-    """Join per-pair matches back to the rows (null-safe on both keys)."""
-    cond = col(value).eqNullSafe(matches["__value"]) & col(gov).eqNullSafe(matches["__gov"])
-    return df.join(matches, cond, "left").drop("__value", "__gov")
+def resolve_pairs(df: DataFrame, gazetteer: DataFrame, level: str, value: str, gov: str) -> DataFrame:
+    """The resolution table of one level, one row per unresolved pair:
+    ``__name_code``, ``matched_by``, then (only where no name matched)
+    ``__sub_code`` and ``matched_name``. Written to the checkpoint folder."""
+    pairs = materialise(value_pairs(df, value, gov, gazetteer, level))
+    named = materialise(name_matches(pairs, gazetteer, level).withColumnRenamed("code", "__name_code"))
+    pending = named.filter(F.col("__name_code").isNull()).select(*PAIR_KEYS)
+    subs = substring_matches(pending, gazetteer, level).withColumnRenamed("code", "__sub_code")
+    return materialise(named.join(subs, PAIR_KEYS, "left"))
 
 
-def unresolved_rows(df: DataFrame, gazetteer: DataFrame, level: str, value: str) -> DataFrame:
-    """Rows whose value is filled but not a code of the level."""
-    known = code_set(gazetteer, level)
-    return df.filter(col(value).isNotNull()).join(
-        F.broadcast(known), col(value) == F.col("__code"), "left_anti"
-    )
+def attach_pairs(df: DataFrame, table: DataFrame, value: str, gov: str) -> DataFrame:
+    """Join a pair table back to the rows; size-checked broadcast of the table."""
+    cond = (col(gov) == F.col("__gov")) & (col(value) == F.col("__value"))
+    return join_checked(df, table, cond, "left").drop(*PAIR_KEYS)
+
+
+def _with_resolution(df: DataFrame, gazetteer: DataFrame, level: str, value: str, gov: str) -> DataFrame:
+    """Rows plus ``__known``, ``__name_code``, ``matched_by``, ``__sub_code``
+    and ``matched_name`` for one level."""
+    out = is_known(df, value, gazetteer, level, "__known")
+    return attach_pairs(out, resolve_pairs(df, gazetteer, level, value, gov), value, gov)
 
 
 def resolve_by_name(df: DataFrame, gazetteer: DataFrame, level: str = "admin3",
                     value: str = "g_sub_district", gov: str = "g_governorate") -> DataFrame:
-    """Rows with a non-code value, plus ``code`` and ``matched_by``."""
-    rows = unresolved_rows(df, gazetteer, level, value)
-    return attach(rows, name_matches(rows, gazetteer, level, value, gov), value, gov)
+    """Rows with a filled non-code value, plus ``code`` and ``matched_by``."""
+    out = _with_resolution(df.filter(col(value).isNotNull()), gazetteer, level, value, gov)
+    return out.filter(~F.col("__known")).withColumnRenamed("__name_code", "code").drop(
+        "__known", "__sub_code", "matched_name"
+    )
 
 
 def resolve_by_substring(df: DataFrame, gazetteer: DataFrame, level: str = "admin3",
                          value: str = "g_sub_district", gov: str = "g_governorate") -> DataFrame:
     """Rows left unresolved by name, plus ``code`` and ``matched_name``."""
-    by_name = resolve_by_name(df, gazetteer, level, value, gov)
-    rows = by_name.filter(F.col("code").isNull()).drop("code", "matched_by")
-    return attach(rows, substring_matches(rows, gazetteer, level, value, gov), value, gov)
+    out = _with_resolution(df.filter(col(value).isNotNull()), gazetteer, level, value, gov)
+    return out.filter(~F.col("__known") & F.col("__name_code").isNull()).withColumnRenamed(
+        "__sub_code", "code"
+    ).drop("__known", "__name_code", "matched_by")
 
 
 def manual_answers(followup: DataFrame, gazetteer: DataFrame, level: str = "admin3") -> DataFrame:
@@ -154,7 +182,7 @@ def manual_answers(followup: DataFrame, gazetteer: DataFrame, level: str = "admi
     answer = F.upper(F.trim(F.col(column)))
     rows = followup.filter(F.col("level") == level).select("uuid", answer.alias("manual_code"), "followup_file", "followup_row")
     rows = rows.filter(F.col("manual_code").isNotNull() & (F.col("manual_code") != ""))
-    rows = rows.join(F.broadcast(code_set(gazetteer, level)), F.col("manual_code") == F.col("__code"), "left_semi")
+    rows = join_checked(rows, code_set(gazetteer, level), F.col("manual_code") == F.col("__code"), "left_semi")
     return rows.groupBy("uuid").agg(F.max_by("manual_code", F.struct("followup_file", "followup_row")).alias("manual_code"))
 
 
@@ -167,19 +195,12 @@ def cascade(
     gov: str = "g_governorate",
     child: Column | None = None,
 ) -> DataFrame:
-    """Add ``__code`` and ``__step`` for one level: known code, child (districts),
-    Arabic name, English name, Arabic substring, manual answer."""
-    known = code_set(gazetteer, level).withColumn("__known", F.lit(True))
-    out = df.join(F.broadcast(known), col(value) == F.col("__code"), "left").drop("__code")
-    filled = col(value).isNotNull() & F.col("__known").isNull()
-    names = name_matches(out.filter(filled), gazetteer, level, value, gov)
-    out = attach(out, names.withColumnRenamed("code", "__name_code"), value, gov)
-    pending = filled & F.col("__name_code").isNull()
-    subs = substring_matches(out.filter(pending), gazetteer, level, value, gov)
-    out = attach(out, subs.withColumnRenamed("code", "__sub_code").drop("matched_name"), value, gov)
+    """Add ``__resolved`` and ``__step`` for one level: known code, child
+    (districts), Arabic name, English name, Arabic substring, manual answer."""
+    out = _with_resolution(df, gazetteer, level, value, gov)
     if followup is not None:
-        manual = manual_answers(followup, gazetteer, level)
-        out = out.join(manual, on="uuid", how="left")
+        # Follow-up answers grow with the round; Spark picks the join by size.
+        out = out.join(manual_answers(followup, gazetteer, level), on="uuid", how="left")
     else:
         out = out.withColumn("manual_code", F.lit(None).cast("string"))
     steps = [(F.when(F.col("__known"), col(value)), "code")]
@@ -188,7 +209,7 @@ def cascade(
     steps += [
         (F.when(F.col("matched_by") == "arabic", F.col("__name_code")), "arabic"),
         (F.when(F.col("matched_by") == "english", F.col("__name_code")), "english"),
-        (F.when(pending, F.col("__sub_code")), "substring"),
+        (F.col("__sub_code"), "substring"),
         (F.col("manual_code"), "manual"),
     ]
     code = F.coalesce(*[c for c, _ in steps])
@@ -196,7 +217,7 @@ def cascade(
     for c, label in steps:
         step = F.when(c.isNotNull(), F.lit(label)) if step is None else step.when(c.isNotNull(), F.lit(label))
     return out.withColumn("__resolved", code).withColumn("__step", step).drop(
-        "__known", "__name_code", "matched_by", "__sub_code", "manual_code"
+        "__known", "__name_code", "matched_by", "__sub_code", "matched_name", "manual_code"
     )
 
 
@@ -210,14 +231,17 @@ def merge_manual_matches(df: DataFrame, gazetteer: DataFrame, followup: DataFram
 def resolve_places(df: DataFrame, gazetteer: DataFrame, followup: DataFrame | None) -> DataFrame:
     """Sub-district then district cascade; adds codes and the step that found them.
 
-    The district's child step reads the sub-district after its resolution.
+    The district's child step takes the first six characters of the resolved
+    sub-district code when that code lies in the row's governorate, so a
+    derived district is always a gazetteer district.
     """
     sub = cascade(df, gazetteer, followup, "admin3", "g_sub_district")
     sub = sub.withColumnRenamed("__resolved", "sub_district_code").withColumnRenamed("__step", "sub_district_step")
-    patched = F.coalesce(F.col("sub_district_code"), col("g_sub_district"))
+    resolved_sub = F.col("sub_district_code")
     gov = col_or_null(sub, "g_governorate")
     child = F.when(
-        patched.isNotNull() & gov.isNotNull() & patched.contains(gov), F.substring(patched, 1, DISTRICT_WIDTH)
+        resolved_sub.isNotNull() & gov.isNotNull() & resolved_sub.contains(gov),
+        F.substring(resolved_sub, 1, DISTRICT_WIDTH),
     )
     dis = cascade(sub, gazetteer, followup, "admin2", "g_district", child=child)
     return dis.withColumnRenamed("__resolved", "district_code").withColumnRenamed("__step", "district_step")
@@ -246,14 +270,18 @@ def patch_places(resolved: DataFrame, columns: list[str]) -> DataFrame:
     return resolved.select([fix[c].alias(c) if c in fix else col(c) for c in columns])
 
 
+def governorate_candidates(gazetteer: DataFrame) -> DataFrame:
+    """Per governorate code (any code prefix): the sorted sub-district codes."""
+    codes = with_prefixes(level_table(gazetteer, "admin3"))
+    return codes.groupBy(F.col("prefix").alias("__gov")).agg(F.sort_array(F.collect_set("code")).alias("candidates"))
+
+
 def unmatched_worklist(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Rows whose sub-district stays unresolved, with candidate codes of their
     governorate and a blank final-code column for the reviewer."""
     out = cascade(df, gazetteer, None, "admin3", "g_sub_district")
     rows = out.filter(F.col("__resolved").isNull())
-    codes = with_prefixes(level_table(gazetteer, "admin3"))
-    cands = codes.groupBy(F.col("prefix").alias("__gov")).agg(F.sort_array(F.collect_set("code")).alias("candidates"))
-    joined = rows.join(F.broadcast(cands), col("g_governorate") == F.col("__gov"), "left")
+    joined = rows.join(checked_side(governorate_candidates(gazetteer)), col("g_governorate") == F.col("__gov"), "left")
     return joined.select(
         "id", "uuid", "g_governorate", "g_sub_district",
         F.coalesce(F.col("candidates"), F.array().cast("array<string>")).alias("candidates"),
@@ -287,7 +315,7 @@ def district_names(gazetteer: DataFrame) -> DataFrame:
 def enrich_admin_names(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add bilingual governorate and district names; place columns first."""
     names = district_names(gazetteer).withColumnRenamed("admin2Pcode", "__code")
-    joined = df.join(F.broadcast(names), col("g_district") == F.col("__code"), "left").drop("__code")
+    joined = join_checked(df, names, col("g_district") == F.col("__code"), "left").drop("__code")
     front = ["id", "g_governorate", "g_district", "admin1Name_en", "admin1Name_ar", "admin2Name_en", "admin2Name_ar"]
     front = [c for c in front if c in joined.columns]
     return joined.select(*[col(c) for c in front], *[col(c) for c in df.columns if c not in front])

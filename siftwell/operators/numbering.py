@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col
+from siftwell.session import materialise
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
@@ -73,9 +74,9 @@ def number_by_range(
         # Within one partition this id counts up from pid << 33 in row order.
         F.monotonically_increasing_id().alias("__mono"),
     )
-    placed = placed.withColumn(
+    placed = materialise(placed.withColumn(
         "__local", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    ).checkpoint(eager=True)
+    ))
     counts = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

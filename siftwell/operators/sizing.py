@@ -1,0 +1,38 @@
+"""Joins against tables that are small only when measured to be small.
+
+A broadcast copies a table to every executor, so it is safe only for a table
+whose size is known to be bounded. :func:`join_checked` counts at most
+``max_rows + 1`` rows of the small side and broadcasts it only under the
+bound; beyond it the join is left to Spark, which shuffles both sides (and,
+with adaptive execution, splits skewed partitions of the large side).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for an explicitly broadcast side: lookup rows are short (codes,
+# names), so this keeps a broadcast table in the tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads no more than that)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it is measured small, else unchanged."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def join_checked(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """``big.join(small)``, broadcasting ``small`` only below ``max_rows``."""
+    return big.join(checked_side(small, max_rows), on, how)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.operators import geo, logs, quality, rows
 from siftwell.operators.forms import select_catalog
 from siftwell.plans import inputs
+from siftwell.session import materialise
 from siftwell.sources import sinks, tables
 
 
@@ -38,7 +38,8 @@ def detect(
 ) -> Detection:
     """All checks of a detection run over numbered submissions."""
     kept, deletions = rows.deduplicate(subs)
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every check reads the kept rows: write them once to the shared folder.
+    kept = materialise(kept)
     resolved = geo.resolve_places(kept, gazetteer, followup)
     place_entries = geo.place_log(resolved)
     agency = quality.check_choice_domain(kept, quality.choice_codes(choices, "enum_agency"))
@@ -53,14 +54,12 @@ def detect(
 
 def write_detection(result: Detection, out_dir: str) -> DataFrame:
     """Persist a detection run under ``out_dir`` (a rerun replaces it)."""
-    entries = result.entries.persist(StorageLevel.MEMORY_AND_DISK)
+    entries = materialise(result.entries)
     result.deletions.write.mode("overwrite").parquet(f"{out_dir}/deletion_log")
     result.worklist.write.mode("overwrite").parquet(f"{out_dir}/unmatched_worklist")
     sinks.write_logs(entries, f"{out_dir}/logs")
     logs.check_summary(entries).write.mode("overwrite").parquet(f"{out_dir}/check_summary")
     entries.write.mode("overwrite").parquet(f"{out_dir}/entries")
-    entries.unpersist()
-    result.kept.unpersist()
     return entries.sparkSession.read.parquet(f"{out_dir}/entries")
 
 

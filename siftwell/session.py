@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -19,6 +19,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -54,3 +55,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
         shared_dir(spark) + "/siftwell-output"
     )
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    This cuts the lineage of a table that several later steps read: they scan
+    the written files instead of recomputing it, and a lost executor costs a
+    re-read rather than a recomputation from the raw exports.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
