@@ -271,18 +271,41 @@ def indicator_key(sep: str) -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def unique_headers(names: Sequence[str]) -> list[str]:
+    """Headers made unique ignoring case, as Spark resolves names: a later
+    header equal to an earlier one up to case gets a ``__2``, ``__3`` suffix."""
+    seen: dict[str, int] = {}
+    out = []
+    for name in names:
+        key = name.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(name if seen[key] == 1 else f"{name}__{seen[key]}")
+    return out
+
+
 def pivot_indicators(summary: DataFrame, by: str = "independent_var_value", sep: str = "_", fill: float | None = 0.0) -> DataFrame:
     """One row per non-null group, one column per variable, value (and repeat value).
 
     The column list is collected from the summary (bounded by the plan and
-    its choice lists) so the pivot needs no extra pass to find it.
+    its choice lists). Each group's cells are gathered into one map by a
+    single aggregation, and the columns are read out of the map, so the
+    expression size does not grow with the product of rows and columns.
+    Gaps take ``fill``.
     """
-    staged = summary.filter(F.col(by).isNotNull()).withColumn("__key", indicator_key(sep))
+    staged = summary.filter(F.col(by).isNotNull()).select(
+        F.col(by).alias("district"), indicator_key(sep).alias("__key"), F.col("numbers")
+    )
     keys = [r["__key"] for r in staged.select("__key").distinct().orderBy("__key").collect()]
-    wide = staged.groupBy(F.col(by).alias("district")).pivot("__key", keys).agg(F.first("numbers"))
-    if fill is not None:
-        wide = wide.na.fill(fill, subset=keys)
-    return wide
+    cells = staged.groupBy("district").agg(
+        F.map_from_entries(F.collect_list(F.struct("__key", "numbers"))).alias("__cells")
+    )
+    out = []
+    for key, header in zip(keys, unique_headers(keys)):
+        value = F.try_element_at(F.col("__cells"), F.lit(key))
+        if fill is not None:
+            value = F.coalesce(value, F.lit(float(fill)))
+        out.append(value.alias(header))
+    return cells.select("district", *out)
 
 
 def scale_shares(summary: DataFrame) -> DataFrame:

@@ -13,16 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwell.operators import analysis, display, geo, quality, rows
 from siftwell.plans import inputs
 from siftwell.plans.correct import correct_households
+from siftwell.session import materialise
 from siftwell.sources import ingest, tables
 
 
 def analyse(cleaned: DataFrame, plan: DataFrame, plan_name: str, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(report in figures, report in Arabic-Indic digits)."""
+    """(report in figures, report in Arabic-Indic digits).
+
+    The cleaned rows and the long results are written to the shared folder
+    once: the pivot, the profile and both editions read them from there.
+    """
+    cleaned = materialise(cleaned)
     rows_ = ingest.read_analysis_plan(plan, plan_name, cleaned.columns)
-    results = analysis.run_analysis_plan(cleaned, analysis.plan_analyses(rows_))
+    results = materialise(analysis.run_analysis_plan(cleaned, analysis.plan_analyses(rows_)))
     wide = analysis.pivot_indicators(analysis.scale_shares(results))
-    profile = analysis.spread_agencies(analysis.district_profile(cleaned))
-    report = analysis.district_report(wide, geo.district_names(gazetteer), profile)
+    profile = analysis.spread_agencies(materialise(analysis.district_profile(cleaned)))
+    report = materialise(analysis.district_report(wide, geo.district_names(gazetteer), profile))
     return report, display.localise_numeric_columns(report)
 
 

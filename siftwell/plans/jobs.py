@@ -16,7 +16,7 @@ from siftwell.plans import correct as correct_plan
 from siftwell.plans import detect as detect_plan
 from siftwell.plans import inputs
 from siftwell.plans import publish as publish_plan
-from siftwell.session import output_dir
+from siftwell.session import materialise, output_dir
 from siftwell.sources import ingest, sinks, tables
 
 LOG_RUN_DATE = "2026-07-01"
@@ -371,7 +371,7 @@ def format_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.pivot_indicators(analysis.scale_shares(_plan_results(spark, folder)))
+    return analysis.pivot_indicators(analysis.scale_shares(materialise(_plan_results(spark, folder))))
 
 
 def district_profile(spark: SparkSession, folder: str) -> DataFrame:

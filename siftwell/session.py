@@ -58,11 +58,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
 
     This cuts the lineage of a table that several later steps read: they scan
-    the written files instead of recomputing it, and a lost executor costs a
-    re-read rather than a recomputation from the raw exports.
+    the written files instead of recomputing it, a lost executor costs a
+    re-read rather than a recomputation from the raw exports, and adaptive
+    execution plans the later joins from the real file sizes. Each call
+    writes a fresh folder, so concurrent runs never share files.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/siftwell-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
