@@ -58,7 +58,6 @@ def differences(spark_df, folder: str, sql: str, limit: int = 5) -> list[str]:
     out = []
     if len(got) != len(want):
         out.append(f"row counts differ: spark {len(got)} sql {len(want)}")
-    missing = [r for r in want if not any(all(same_value(a, b) for a, b in zip(r, g)) for g in got[:0])]
     for g, w in zip(got, want):
         if not all(same_value(a, b) for a, b in zip(g, w)):
             out.append(f"spark {g} != sql {w}")
