@@ -45,7 +45,7 @@ def plain_text(x: Column, places: int = 4) -> Column:
     No exponent and no grouping; trailing fraction zeros and a trailing point
     are dropped, so 12.5 gives ``'12.5'`` and 5.0 gives ``'5'``.
     """
-    d = F.bround(x.cast("decimal(38,10)"), places).cast(f"decimal(38,{places})")
+    d = F.bround(x, places).try_cast(f"decimal(38,{places})")
     s = d.cast("string")
     s = F.when(s.contains("."), F.regexp_replace(s, r"\.?0+$", "")).otherwise(s)
     return F.when(s == "-0", F.lit("0")).otherwise(s)

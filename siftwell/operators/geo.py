@@ -139,7 +139,7 @@ def resolve_pairs(df: DataFrame, gazetteer: DataFrame, level: str, value: str, g
     ``__name_code``, ``matched_by``, then (only where no name matched)
     ``__sub_code`` and ``matched_name``. Written to the checkpoint folder."""
     pairs = materialise(value_pairs(df, value, gov, gazetteer, level))
-    named = materialise(name_matches(pairs, gazetteer, level).withColumnRenamed("code", "__name_code"))
+    named = name_matches(pairs, gazetteer, level).withColumnRenamed("code", "__name_code")
     pending = named.filter(F.col("__name_code").isNull()).select(*PAIR_KEYS)
     subs = substring_matches(pending, gazetteer, level).withColumnRenamed("code", "__sub_code")
     return materialise(named.join(subs, PAIR_KEYS, "left"))
@@ -276,11 +276,10 @@ def governorate_candidates(gazetteer: DataFrame) -> DataFrame:
     return codes.groupBy(F.col("prefix").alias("__gov")).agg(F.sort_array(F.collect_set("code")).alias("candidates"))
 
 
-def unmatched_worklist(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Rows whose sub-district stays unresolved, with candidate codes of their
-    governorate and a blank final-code column for the reviewer."""
-    out = cascade(df, gazetteer, None, "admin3", "g_sub_district")
-    rows = out.filter(F.col("__resolved").isNull())
+def worklist_from(resolved: DataFrame, gazetteer: DataFrame, code: str = "__resolved") -> DataFrame:
+    """Rows whose sub-district ``code`` is null, with the candidate codes of
+    their governorate and a blank final-code column for the reviewer."""
+    rows = resolved.filter(F.col(code).isNull())
     joined = rows.join(checked_side(governorate_candidates(gazetteer)), col("g_governorate") == F.col("__gov"), "left")
     return joined.select(
         "id", "uuid", "g_governorate", "g_sub_district",
@@ -289,6 +288,12 @@ def unmatched_worklist(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_worklist(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Rows whose sub-district is neither a code nor matched by name or
+    substring, with candidate codes of their governorate."""
+    return worklist_from(cascade(df, gazetteer, None, "admin3", "g_sub_district"), gazetteer)
+
+
 def log_hierarchy_conflicts(df: DataFrame, matches: DataFrame) -> DataFrame:
     """Entries for districts and governorates that disagree with the resolved code."""
     joined = df.join(matches.select("id", F.col("code").alias("__c")), on="id", how="inner").filter(F.col("__c").isNotNull())

@@ -95,13 +95,27 @@ def deletion_log(removed: DataFrame, issue: str = DELETION_ISSUE) -> DataFrame:
     return removed.select(*cols, F.lit(issue).alias("issue"))
 
 
-def deduplicate(df: DataFrame, key: str = "uuid", order: str = "end") -> tuple[DataFrame, DataFrame]:
-    """(kept rows, deletion log of every other row) keeping the latest per key."""
+def mark_latest(df: DataFrame, key: str = "uuid", order: str = "end") -> DataFrame:
+    """Every row plus boolean ``__kept``: it is the latest of its key."""
     winners = latest_per_key(df, key, order).select("id", F.lit(True).alias("__kept"))
     marked = df.join(winners, on="id", how="left")
-    kept = marked.filter(F.col("__kept").isNotNull()).drop("__kept")
-    removed = marked.filter(F.col("__kept").isNull()).drop("__kept")
-    return kept.select([col(c) for c in df.columns]), deletion_log(removed)
+    return marked.withColumn("__kept", F.coalesce(F.col("__kept"), F.lit(False)))
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, deletion log) from the output of :func:`mark_latest`."""
+    columns = [c for c in marked.columns if c != "__kept"]
+    kept = marked.filter(F.col("__kept")).select([col(c) for c in columns])
+    return kept, deletion_log(marked.filter(~F.col("__kept")))
+
+
+def deduplicate(df: DataFrame, key: str = "uuid", order: str = "end") -> tuple[DataFrame, DataFrame]:
+    """(kept rows, deletion log of every other row) keeping the latest per key.
+
+    The winner per key comes from an aggregate (combined map-side, so a key
+    holding many rows never lands whole in one task) joined back on ``id``.
+    """
+    return split_marked(mark_latest(df, key, order))
 
 
 def delete_rows(df: DataFrame, ids: DataFrame, key: str = "uuid") -> tuple[DataFrame, DataFrame]:

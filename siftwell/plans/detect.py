@@ -37,10 +37,10 @@ def detect(
     outlier_method: str = "iqr-log",
 ) -> Detection:
     """All checks of a detection run over numbered submissions."""
-    kept, deletions = rows.deduplicate(subs)
-    # Every check reads the kept rows: write them once to the shared folder.
-    kept = materialise(kept)
-    resolved = geo.resolve_places(kept, gazetteer, followup)
+    # Every check reads the kept rows: mark the latest row per uuid and write
+    # the marked table once; kept rows and the deletion log both read it.
+    kept, deletions = rows.split_marked(materialise(rows.mark_latest(subs)))
+    resolved = materialise(geo.resolve_places(kept, gazetteer, followup))
     place_entries = geo.place_log(resolved)
     agency = quality.check_choice_domain(kept, quality.choice_codes(choices, "enum_agency"))
     clean = quality.drop_test_rows(kept)
@@ -49,7 +49,8 @@ def detect(
     outliers = quality.outlier_log(clean, integer_qs, outlier_method)
     ruled = logs.check_rules(clean, rules)
     entries = place_entries.unionByName(agency).unionByName(missing).unionByName(outliers).unionByName(ruled)
-    return Detection(entries, kept, deletions, geo.unmatched_worklist(kept, gazetteer))
+    worklist = geo.worklist_from(resolved, gazetteer, "sub_district_code")
+    return Detection(entries, kept, deletions, worklist)
 
 
 def write_detection(result: Detection, out_dir: str) -> DataFrame:

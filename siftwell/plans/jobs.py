@@ -189,18 +189,17 @@ def log_hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_places(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    resolved = geo.resolve_places(h, gaz, tables.read_followup(spark, folder))
+    h = materialise(inputs.households(spark, folder))
+    gaz = tables.read_gazetteer(spark, folder)
+    resolved = materialise(geo.resolve_places(h, gaz, tables.read_followup(spark, folder)))
     out = output_dir(spark, "resolve_places")
     resolved.select(
         "id", "uuid", "sub_district_code", "sub_district_step", "district_code", "district_step"
     ).write.mode("overwrite").parquet(f"{out}/resolution")
-    back = spark.read.parquet(f"{out}/resolution")
-    patched = h.join(back.select("id", "sub_district_code", "district_code"), on="id")
-    geo.patch_places(patched, h.columns).write.mode("overwrite").parquet(f"{out}/patched")
-    geo.place_log(h.join(back.drop("uuid"), on="id")).write.mode("overwrite").parquet(f"{out}/log")
-    geo.unmatched_worklist(h, gaz).write.mode("overwrite").parquet(f"{out}/worklist")
-    return back
+    geo.patch_places(resolved, h.columns).write.mode("overwrite").parquet(f"{out}/patched")
+    geo.place_log(resolved).write.mode("overwrite").parquet(f"{out}/log")
+    geo.worklist_from(resolved, gaz, "sub_district_code").write.mode("overwrite").parquet(f"{out}/worklist")
+    return spark.read.parquet(f"{out}/resolution")
 
 
 def derive_admin_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,3 +408,24 @@ def localise_digits(spark: SparkSession, folder: str) -> DataFrame:
 def normalise_digits(spark: SparkSession, folder: str) -> DataFrame:
     h = inputs.households(spark, folder).select("id", "hh_number")
     return display.normalise_digit_column(h, "hh_number")
+
+
+# Correction and expansion ----------------------------------------------------
+
+def correct_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned household rows: latest per uuid, reviewed logs replayed, test
+    interviews and rows without usable place codes dropped, hierarchy derived."""
+    return correct_plan.correct_households(spark, folder)
+
+
+def expand_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """Household rows with a 0/1 column per declared choice of each select question."""
+    form, choices = inputs.household_forms(spark, folder)
+    catalog = forms.catalog_rows(forms.select_catalog(form, choices))
+    return forms.expand_choices(inputs.households(spark, folder), catalog)
+
+
+def drop_test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Household rows that are not test interviews (id, uuid and the name columns)."""
+    h = inputs.households(spark, folder).select("id", "uuid", "g_enum_name", "g_enum_last_name")
+    return quality.drop_test_rows(h)

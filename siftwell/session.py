@@ -47,11 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under ``siftwell.output.dir``.
+    """A fresh folder for one run of ``job`` under ``spark.siftwell.output.dir``.
 
-    When ``siftwell.output.dir`` is unset the shared checkpoint folder is used.
+    When ``spark.siftwell.output.dir`` is unset the shared checkpoint folder is used.
     """
-    base = spark.conf.get("siftwell.output.dir", None) or (
+    base = spark.conf.get("spark.siftwell.output.dir", None) or (
         shared_dir(spark) + "/siftwell-output"
     )
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
