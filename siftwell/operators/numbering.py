@@ -1,14 +1,9 @@
 """Dense 1..n numbering of rows in a global order, without a global window.
 
-A window with no partition moves every row into one task. Both helpers here
-split the work instead:
-
-* :func:`number_by_buckets` for an order ending in an integer key: rows are
-  grouped into (group, key div width) buckets, bucket sizes are summed into
-  offsets on the small bucket table, and a window per bucket numbers the rows.
-* :func:`number_by_range` for any order: rows are range-partitioned and
-  sorted, each row takes its position inside its partition, the partition is
-  checkpointed so both uses agree, and per-partition counts give offsets.
+A window with no partition moves every row into one task. Here rows are
+range-partitioned and sorted instead, each row takes its position inside its
+partition, the placed rows are written once so every use agrees, and
+per-partition counts give the offsets.
 """
 
 from __future__ import annotations
@@ -19,55 +14,23 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import col
 from siftwell.session import materialise
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
-
-
-def number_by_buckets(
-    df: DataFrame,
-    groups: list[Column],
-    key: Column,
-    name: str = "id",
-    width: int = DEFAULT_BUCKET_WIDTH,
-    tie_breakers: list[Column] | None = None,
-) -> DataFrame:
-    """Number rows 1..n ordered by ``groups`` then the integer ``key``.
-
-    Rows equal in every order column may take their numbers in any order.
-    A bucket holds at most ``width`` distinct keys, so the per-bucket window
-    stays bounded however large the table grows.
-    """
-    g_names = [f"__g{i}" for i in range(len(groups))]
-    staged = df.select(
-        "*",
-        *[g.alias(n) for g, n in zip(groups, g_names)],
-        key.cast("long").alias("__k"),
-    ).withColumn("__b", F.floor(F.col("__k") / F.lit(width)))
-    bucket_cols = g_names + ["__b"]
-    sizes = staged.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("__size"))
-    # The bucket table is small (one row per non-empty bucket), so a single
-    # ordered window over it is cheap.
-    before = Window.orderBy(*[F.col(c).asc_nulls_first() for c in bucket_cols]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(
-        *bucket_cols, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset")
-    )
-    inside = Window.partitionBy(*bucket_cols).orderBy(
-        F.col("__k").asc_nulls_first(), *(tie_breakers or [])
-    )
-    numbered = staged.join(offsets, on=bucket_cols, how="inner").withColumn(
-        name, F.col("__offset") + F.row_number().over(inside)
-    )
-    return numbered.drop(*bucket_cols, "__k", "__offset")
-
 
 def number_by_range(
     df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
-    """Number rows 1..n in the order given by ``order`` (any column types)."""
+    """Number rows 1..n in the order given by ``order`` (any column types).
+
+    Rows are range-partitioned on the order plus their scan position, so even
+    a group of identical rows holding a large share of the table is spread
+    over several partitions. Each row takes its place inside its sorted
+    partition; the placed table is written once so both uses below agree, and
+    per-partition counts (one row per partition) give the offsets.
+    """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    keys = list(order) + [F.col("__tie")]
+    staged = df.withColumn("__tie", F.monotonically_increasing_id())
+    ranged = staged.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     placed = ranged.select(
         "*",
         F.spark_partition_id().alias("__pid"),
@@ -78,6 +41,7 @@ def number_by_range(
         "__local", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)
     ))
     counts = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per partition: the offsets table is bounded by the partition count.
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
@@ -85,7 +49,7 @@ def number_by_range(
     out = placed.join(F.broadcast(offsets), on="__pid").withColumn(
         name, F.col("__offset") + F.col("__local") + F.lit(1)
     )
-    return out.drop("__pid", "__mono", "__local", "__offset")
+    return out.drop("__pid", "__mono", "__local", "__offset", "__tie")
 
 
 def first_columns(df: DataFrame, names: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from siftwell.operators import display, forms, geo, quality, rows
 from siftwell.plans import inputs
+from siftwell.session import materialise
 from siftwell.sources import tables
 
 
@@ -31,7 +32,8 @@ def expanded_households(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 def publish(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the extracts; returns extract, language, tool, n_rows, n_columns."""
     data, form, catalog = expanded_households(spark, folder)
-    anon = forms.anonymise(data)
+    # Four extracts read the same expanded rows: write them once.
+    anon = forms.anonymise(materialise(data))
     single = [r.name for r in catalog.filter(F.col("kind") == "select_one").select("name").collect()]
     extracts = {"internal": anon, "external": forms.drop_single_choice_indicators(anon, single)}
     summary = []

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col, is_blank
-from siftwell.operators.numbering import number_by_buckets
+from siftwell.operators.numbering import number_by_range
 from siftwell.sources.tables import as_text
 
 # Columns every export must carry for its rows to be usable.
@@ -85,7 +85,7 @@ def collect_feedback(logs: DataFrame) -> DataFrame:
             for c in wanted
         ]
     )
-    return number_by_buckets(aligned, [F.col("log_file")], F.col("log_row"), name="seq")
+    return number_by_range(aligned, [F.col("log_file").asc_nulls_first(), F.col("log_row").asc_nulls_first()], name="seq")
 
 
 def read_analysis_plan(plan: DataFrame, plan_name: str, headers: list[str]) -> DataFrame:

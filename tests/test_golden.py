@@ -230,3 +230,19 @@ def test_pivot_headers_unique_ignoring_case(spark):
     out = analysis.pivot_indicators(df)
     assert out.columns == ["district", "share_Yes", "share_yes__2"]
     assert {r.district: (r[1], r[2]) for r in out.collect()} == {"d": (0.5, 0.5), "e": (1.0, 0.0)}
+
+
+def test_numbering_is_dense_and_ignores_partitioning(spark):
+    from siftwell.operators.numbering import number_by_range
+
+    # A large group of identical rows next to ordinary ones.
+    data = [("b", 5)] * 500 + [("a", i) for i in range(300)] + [("c", None)]
+    df = spark.createDataFrame(data, "k string, v int")
+    order = [F.col("k").asc(), F.col("v").asc_nulls_first()]
+    results = []
+    for parts in (1, 7):
+        out = number_by_range(df.repartition(parts), order, name="n", partitions=5)
+        results.append(sorted((r.n, r.k, r.v) for r in out.collect()))
+    assert results[0] == results[1]
+    assert [n for n, _, _ in results[0]] == list(range(1, len(data) + 1))
+    assert results[0][0][1:] == ("a", 0) and results[0][-1][1:] == ("c", None)
