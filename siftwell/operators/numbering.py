@@ -28,8 +28,8 @@ def number_by_range(
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(order) + [F.col("__tie")]
-    staged = df.withColumn("__tie", F.monotonically_increasing_id())
+    keys = list(order) + [F.col("__pos")]
+    staged = df.withColumn("__pos", F.monotonically_increasing_id())
     ranged = staged.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     placed = ranged.select(
         "*",
@@ -49,7 +49,24 @@ def number_by_range(
     out = placed.join(F.broadcast(offsets), on="__pid").withColumn(
         name, F.col("__offset") + F.col("__local") + F.lit(1)
     )
-    return out.drop("__pid", "__mono", "__local", "__offset", "__tie")
+    return out.drop("__pid", "__mono", "__local", "__offset", "__pos")
+
+
+def number_file_rows(df: DataFrame, keys: list[Column], name: str = "id", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n by ``keys`` (ascending, nulls first), lazily.
+
+    ``df`` must read files and only filter or project them, so that a row's
+    scan position (``monotonically_increasing_id`` right after the scan) is
+    the same in every evaluation. Only a narrow table of keys and positions
+    is numbered and written; the ids are joined back on the position, so
+    later steps still read just the columns they need from the exports.
+    """
+    staged = df.withColumn("__tie", F.monotonically_increasing_id())
+    names = [f"__o{i}" for i in range(len(keys))]
+    narrow = staged.select(*[k.alias(n) for k, n in zip(keys, names)], "__tie")
+    order = [F.col(n).asc_nulls_first() for n in names] + [F.col("__tie").asc()]
+    ids = number_by_range(narrow, order, name=name, partitions=partitions).select("__tie", name)
+    return staged.join(ids, on="__tie", how="inner").drop("__tie")
 
 
 def first_columns(df: DataFrame, names: list[str]) -> DataFrame:

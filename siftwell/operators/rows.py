@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col
-from siftwell.operators.numbering import first_columns, number_by_range
+from siftwell.operators.numbering import first_columns, number_file_rows
 
 DELETION_ISSUE = "Duplicate survey"
 
@@ -29,9 +29,10 @@ def assign_row_id(df: DataFrame, tool_order: list[str] | None = None, key: str =
     """Number consolidated rows 1..n: tools in ``tool_order``, then by ``key``.
 
     ``key`` is the export row number read as an integer; rows sharing it are
-    ordered by uuid, and exact copies take their ids in any order. The rows
-    are range-partitioned on that order, so the numbering runs in parallel and
-    does not depend on how the input is partitioned.
+    ordered by uuid, and exact copies take their ids in any order. ``df`` is
+    the consolidated exports as read from files. The order keys are
+    range-partitioned, so the numbering runs in parallel and does not depend
+    on how the input is partitioned.
     """
     order = tool_order or ["cholera", "common"]
     rank = None
@@ -39,9 +40,7 @@ def assign_row_id(df: DataFrame, tool_order: list[str] | None = None, key: str =
         cond = F.col("tool") == tool
         rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
     rank = rank.otherwise(F.lit(len(order)))
-    numbered = number_by_range(
-        df, [rank.asc(), col(key).try_cast("long").asc_nulls_first(), F.col("uuid").asc()], name="id"
-    )
+    numbered = number_file_rows(df, [rank, col(key).try_cast("long"), F.col("uuid")], name="id")
     return first_columns(numbered, ["id", "uuid"])
 
 
