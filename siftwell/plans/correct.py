@@ -18,7 +18,7 @@ from siftwell.sources import ingest, sinks, tables
 def correct(subs: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
     """Cleaned submissions from numbered rows and stacked reviewed logs."""
     kept, _ = rows.deduplicate(subs)
-    replay = logs.merge_logs(ingest.collect_feedback(reviewed))
+    replay = logs.merge_logs(ingest.align_feedback(reviewed))
     fixed = logs.apply_corrections(kept, replay, on_blank)
     return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
 

@@ -309,7 +309,7 @@ def check_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.merge_logs(ingest.collect_feedback(tables.read_feedback(spark, folder)))
+    return logs.merge_logs(ingest.align_feedback(tables.read_feedback(spark, folder)))
 
 
 # Form tables ----------------------------------------------------------------

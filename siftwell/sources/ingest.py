@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col, is_blank
-from siftwell.operators.numbering import number_by_range
+from siftwell.operators.numbering import number_file_rows
 from siftwell.sources.tables import as_text
 
 # Columns every export must carry for its rows to be usable.
@@ -72,20 +72,25 @@ def export_summary(landed: DataFrame) -> DataFrame:
     return landed.select("source", "row_number", "uuid", "n_answered")
 
 
-def collect_feedback(logs: DataFrame) -> DataFrame:
-    """Stack reviewed logs by column name and number them in file order.
-
-    Columns a file lacks are null; values are kept as they are. ``seq`` runs
-    1..n by (log_file, log_row).
-    """
+def align_feedback(logs: DataFrame) -> DataFrame:
+    """Reviewed logs with the log and review columns in order; columns a file
+    lacks are null and values are kept as they are."""
     wanted = LOG_COLUMNS + REVIEW_COLUMNS
-    aligned = logs.select(
+    return logs.select(
         [
             (col(c) if c in logs.columns else F.lit(None).cast("long" if c == "log_row" else "string")).alias(c)
             for c in wanted
         ]
     )
-    return number_by_range(aligned, [F.col("log_file").asc_nulls_first(), F.col("log_row").asc_nulls_first()], name="seq")
+
+
+def collect_feedback(logs: DataFrame) -> DataFrame:
+    """Stack reviewed logs by column name and number them in file order.
+
+    ``logs`` is the reviewed log files as read. ``seq`` runs 1..n by
+    (log_file, log_row).
+    """
+    return number_file_rows(align_feedback(logs), [F.col("log_file"), F.col("log_row")], name="seq")
 
 
 def read_analysis_plan(plan: DataFrame, plan_name: str, headers: list[str]) -> DataFrame:
