@@ -18,7 +18,7 @@ from siftwell.functions.columns import col, col_or_null, is_missing
 from siftwell.operators.logs import entry, log_rows
 from siftwell.operators.rows import first_per_key
 from siftwell.operators.sizing import checked_side, join_checked
-from siftwell.session import materialise
+from siftwell.session import keep_small
 
 INVALID_CODE_ISSUE = "The value entered is not a valid Pcode."
 DISTRICT_CONFLICT_ISSUE = "The district entered doesn't match corrected sub-district."
@@ -80,9 +80,9 @@ def resolve_from_child(df: DataFrame, sub: str = "g_sub_district", gov: str = "g
 # Name matching ---------------------------------------------------------------
 #
 # Typed names repeat across many interviews, so matching runs once per
-# distinct (governorate, value) pair. The pair table is written to the shared
-# checkpoint folder, which cuts its lineage: every later step reads the pairs
-# rather than recomputing the submissions.
+# distinct (governorate, value) pair. The pair tables are bounded by the
+# distinct typed values, not by the rows, and are computed once and kept:
+# every later step reads them rather than recomputing the submissions.
 
 PAIR_KEYS = ["__gov", "__value"]
 
@@ -137,12 +137,12 @@ def substring_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> Dat
 def resolve_pairs(df: DataFrame, gazetteer: DataFrame, level: str, value: str, gov: str) -> DataFrame:
     """The resolution table of one level, one row per unresolved pair:
     ``__name_code``, ``matched_by``, then (only where no name matched)
-    ``__sub_code`` and ``matched_name``. Written to the checkpoint folder."""
-    pairs = materialise(value_pairs(df, value, gov, gazetteer, level))
+    ``__sub_code`` and ``matched_name``. Computed once and kept."""
+    pairs = keep_small(value_pairs(df, value, gov, gazetteer, level))
     named = name_matches(pairs, gazetteer, level).withColumnRenamed("code", "__name_code")
     pending = named.filter(F.col("__name_code").isNull()).select(*PAIR_KEYS)
     subs = substring_matches(pending, gazetteer, level).withColumnRenamed("code", "__sub_code")
-    return materialise(named.join(subs, PAIR_KEYS, "left"))
+    return keep_small(named.join(subs, PAIR_KEYS, "left"))
 
 
 def attach_pairs(df: DataFrame, table: DataFrame, value: str, gov: str) -> DataFrame:

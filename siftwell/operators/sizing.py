@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Size decisions already measured, by the semantic hash of the table's plan:
+# lookups derived the same way from the same files are measured once.
+_measured: dict[tuple[int, int], bool] = {}
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads no more than that)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if key not in _measured:
+        _measured[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _measured[key]
 
 
 def checked_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

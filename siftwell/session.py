@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -70,3 +71,16 @@ def materialise(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/siftwell-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def keep_small(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and keep it on the executors.
+
+    For lookups whose size is bounded by distinct values (not by rows), such
+    as the distinct typed place names of a round. The cached table is a leaf
+    of every plan that reads it, so plans stay small; memory is spilled to
+    disk when short, and a lost block is recomputed from its inputs.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
