@@ -130,6 +130,7 @@ def check_missingness(df: DataFrame, by: str = "tool", c: float = 2.5) -> DataFr
         F.percentile("__nulls", F.array(F.lit(0.25), F.lit(0.75))).alias("q")
     )
     limit = stats.select("__by", (F.col("q")[1] + c * (F.col("q")[1] - F.col("q")[0])).alias("__limit"))
+    # One limit row per group value (the tools of a round), so the broadcast is bounded.
     joined = counted.join(F.broadcast(limit), counted[by].eqNullSafe(limit["__by"]), "inner")
     flagged = joined.filter(F.col("__nulls") > F.col("__limit"))
     e = entry(MISSINGNESS_VARIABLE, F.col("__nulls").cast("string"), MISSINGNESS_ISSUE, "2")
