@@ -26,11 +26,12 @@ def number_by_range(
     partition; the placed table is written once so both uses below agree, and
     per-partition counts (one row per partition) give the offsets.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order) + [F.col("__pos")]
     staged = df.withColumn("__pos", F.monotonically_increasing_id())
-    ranged = staged.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions of a small table; merged partitions keep the global order.
+    ranged = staged.repartitionByRange(partitions, *keys) if partitions else staged.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     placed = ranged.select(
         "*",
         F.spark_partition_id().alias("__pid"),

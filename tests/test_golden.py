@@ -243,6 +243,14 @@ def test_numbering_is_dense_and_ignores_partitioning(spark):
     for parts in (1, 7):
         out = number_by_range(df.repartition(parts), order, name="n", partitions=5)
         results.append(sorted((r.n, r.k, r.v) for r in out.collect()))
-    assert results[0] == results[1]
+    # Without a partition count, adaptive execution may merge range partitions.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        out = number_by_range(df.repartition(3), order, name="n")
+        results.append(sorted((r.n, r.k, r.v) for r in out.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
     assert [n for n, _, _ in results[0]] == list(range(1, len(data) + 1))
     assert results[0][0][1:] == ("a", 0) and results[0][-1][1:] == ("c", None)
