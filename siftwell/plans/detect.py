@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwell.operators import geo, logs, quality, rows
 from siftwell.operators.forms import select_catalog
 from siftwell.plans import inputs
-from siftwell.session import materialise
+from siftwell.session import kept_mark, materialise, release_kept
 from siftwell.sources import sinks, tables
 
 
@@ -40,7 +40,10 @@ def detect(
     # Every check reads the kept rows: mark the latest row per uuid and write
     # the marked table once; kept rows and the deletion log both read it.
     kept, deletions = rows.split_marked(materialise(rows.mark_latest(subs)))
+    mark = kept_mark()
     resolved = materialise(geo.resolve_places(kept, gazetteer, followup))
+    # The resolved rows are written, so the pair tables of the cascade are no longer read.
+    release_kept(mark)
     place_entries = geo.place_log(resolved)
     agency = quality.check_choice_domain(kept, quality.choice_codes(choices, "enum_agency"))
     clean = quality.drop_test_rows(kept)

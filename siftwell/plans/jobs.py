@@ -16,7 +16,7 @@ from siftwell.plans import correct as correct_plan
 from siftwell.plans import detect as detect_plan
 from siftwell.plans import inputs
 from siftwell.plans import publish as publish_plan
-from siftwell.session import materialise, output_dir
+from siftwell.session import kept_mark, materialise, output_dir, release_kept
 from siftwell.sources import ingest, sinks, tables
 
 LOG_RUN_DATE = "2026-07-01"
@@ -191,7 +191,9 @@ def log_hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_places(spark: SparkSession, folder: str) -> DataFrame:
     h = materialise(inputs.households(spark, folder))
     gaz = tables.read_gazetteer(spark, folder)
+    mark = kept_mark()
     resolved = materialise(geo.resolve_places(h, gaz, tables.read_followup(spark, folder)))
+    release_kept(mark)
     out = output_dir(spark, "resolve_places")
     resolved.select(
         "id", "uuid", "sub_district_code", "sub_district_step", "district_code", "district_step"

@@ -73,14 +73,32 @@ def materialise(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Tables kept by keep_small, in the order they were kept.
+_kept: list[DataFrame] = []
+
+
 def keep_small(df: DataFrame) -> DataFrame:
     """Compute a small derived table once and keep it on the executors.
 
     For lookups whose size is bounded by distinct values (not by rows), such
     as the distinct typed place names of a round. The cached table is a leaf
     of every plan that reads it, so plans stay small; memory is spilled to
-    disk when short, and a lost block is recomputed from its inputs.
+    disk when short, and a lost block is recomputed from its inputs. A run
+    that has written everything depending on its kept tables releases them
+    with :func:`release_kept`.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
+    _kept.append(kept)
     return kept
+
+
+def kept_mark() -> int:
+    """A mark to pass to :func:`release_kept` later."""
+    return len(_kept)
+
+
+def release_kept(mark: int) -> None:
+    """Unpersist the tables kept since ``mark``."""
+    while len(_kept) > mark:
+        _kept.pop().unpersist()
