@@ -107,21 +107,85 @@ def strongest_tree(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
     return links
 
 
-def in_groups(tile: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Apply ``tile`` to each bucket in a bunch of them; it returns pairs of positions."""
+def parts_of(bunch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The parts of buckets in a bunch of them, without those of a single row."""
+    bunch = bunch.sort_values(["key", "part"], kind="stable")
+    key, part = bunch["key"].to_numpy(), bunch["part"].to_numpy()
+    new = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
+    for start, end in zip([0, *new], [*new, len(bunch)], strict=True):
+        if end - start > 1:
+            yield bunch.iloc[start:end]
 
-    def apply(bunch: pd.DataFrame) -> pd.DataFrame:
-        bunch = bunch.sort_values(["key", "part"], kind="stable")
-        key, part, nodes = (bunch[c].to_numpy() for c in ("key", "part", "node"))
-        new = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
+
+def pair_table(pairs: set[tuple[int, int]]) -> pd.DataFrame:
+    return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
+
+
+def link_trees(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For each part of a bucket, the strongest links that join its similar texts."""
+
+    def link(bunch: pd.DataFrame) -> pd.DataFrame:
+        pairs = set()
+        for rows in parts_of(bunch):
+            nodes = rows["node"].to_numpy()
+            for x, y in strongest_tree(sketch_matrix(rows), least):
+                pairs.add((int(min(nodes[x], nodes[y])), int(max(nodes[x], nodes[y]))))
+        return pair_table(pairs)
+
+    return link
+
+
+def close_pairs(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs from two classes with an estimate of ``least``, the most similar first.
+
+    A pair that shares several buckets counts in that of the first band only.
+    """
+    is_left, component, band = (rows[c].to_numpy() for c in ("is_left", "component", "band"))
+    sketches, bands = sketch_matrix(rows), np.stack(rows["bands"])
+    a, b = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    if not len(a) or not len(b):
+        return a[:0], b[:0]
+    estimate = agreement(sketches[a], sketches[b])
+    x, y = np.nonzero((estimate >= least) & (component[a][:, None] != component[b]))
+    order = np.argsort(-estimate[x, y], kind="stable")
+    x, y = a[x[order]], b[y[order]]
+    first = np.concatenate(
+        [(bands[x[i : i + 65536]] == bands[y[i : i + 65536]]).argmax(axis=1) for i in range(0, len(x), 65536)] or [x]
+    )
+    return x[first == band[0]], y[first == band[0]]
+
+
+def find_close(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Keep the rows of each part that a close pair needs."""
+    columns = ["key", "part", "band", "node", "component", "is_left"]
+
+    def find(bunch: pd.DataFrame) -> pd.DataFrame:
+        found = [bunch.iloc[:0]]
+        for rows in parts_of(bunch):
+            x, y = close_pairs(rows, least)
+            found.append(rows.iloc[np.union1d(x, y)])
+        return pd.concat(found)[columns]
+
+    return find
+
+
+def link_classes(least: float, threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Link two classes of a part where any close pair between them is similar enough."""
+
+    def link(bunch: pd.DataFrame) -> pd.DataFrame:
         pairs = set()
-        for start, end in zip([0, *new], [*new, len(bunch)], strict=True):
-            for a, b in tile(bunch.iloc[start:end]) if end - start > 1 else ():
-                x, y = int(nodes[start + a]), int(nodes[start + b])
-                pairs.add((min(x, y), max(x, y)))
-        return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
+        for rows in parts_of(bunch):
+            node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+            texts = list(shingled(pa.array(rows["text"], pa.large_string())))
+            linked = set()
+            for x, y in zip(*close_pairs(rows, least), strict=True):
+                ends = (min(component[x], component[y]), max(component[x], component[y]))
+                if ends not in linked and similarity(texts[x], texts[y]) >= threshold - 1e-9:
+                    linked.add(ends)
+                    pairs.add((int(min(node[x], node[y])), int(max(node[x], node[y]))))
+        return pair_table(pairs)
 
-    return apply
+    return link
 
 
 def sketch_matrix(rows: pd.DataFrame) -> np.ndarray:
@@ -143,16 +207,18 @@ def similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.
     return float((1.0 / ((only_p + up_to) / x + (only_q + beyond) / y)).sum())
 
 
+def shingled(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingles of each text, in order, and their counts."""
+    for _, data, offsets in slices(texts):
+        owners, hashes, counts = weighted_shingles(data, offsets, SHINGLE)
+        ends = np.searchsorted(owners, np.arange(len(offsets)))
+        for start, end in zip(ends, ends[1:], strict=False):
+            yield hashes[start:end], counts[start:end]
+
+
 def near_enough(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep the pairs (a, b, text_a, text_b) whose texts are similar enough."""
 
-    def shingled(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, data, offsets in slices(texts):
-            owners, hashes, counts = weighted_shingles(data, offsets, SHINGLE)
-            ends = np.searchsorted(owners, np.arange(len(offsets)))
-            for start, end in zip(ends, ends[1:], strict=False):
-                yield hashes[start:end], counts[start:end]
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Rounding must not lose a pair at the threshold.
@@ -200,41 +266,37 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = nodes.select(F.col("row").alias("node"), F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
     members = materialise(buckets.join(shared, ["band", "key"]))
-    sketches = nodes.select(F.col("row").alias("node"), "sketch")
-
-    def compare(rows: DataFrame, tile: Callable[[pd.DataFrame], list[tuple[int, int]]], more: str = "") -> DataFrame:
-        """Pairs from every part of a bucket. Parts have a bounded size; a task gets bunches of them."""
-        count = rows.count()
-        bunch = F.pmod(F.xxhash64("key", "part"), F.lit(count // 8192 + 1)).alias("bunch")
-        columns = ["key", "part", "node", "sketch", *more.split()]
-        return (
-            rows.join(sketches, "node")
-            .select(*columns, bunch)
-            .groupBy("bunch")
-            .applyInPandas(in_groups(tile), "a long, b long")
-            .distinct()
-        )
+    sketches = nodes.select(F.col("row").alias("node"), "sketch", "bands")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = materialise(pairs)
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = copies.join(ends, "node").withColumnRenamed("doc_id", "of")
-        found = texts.select("doc_id", "text", *identity).join(wanted, key).filter(F.col("doc_id").eqNullSafe(F.col("of")))
-        found = materialise(found.select("node", "text").dropDuplicates(["node"]))
-        return materialise(
-            pairs.join(found.toDF("a", "text_a"), "a")
-            .join(found.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(near_enough(threshold), "a long, b long")
-        )
+    def in_bunches(rows: DataFrame, size: int) -> DataFrame:
+        """Group rows by bunches of about ``size``, each with whole parts of buckets."""
+        bunch = F.pmod(F.xxhash64("key", "part"), F.lit(rows.count() // size + 1))
+        return rows.withColumn("bunch", bunch)
+
+    def with_texts(ends: DataFrame) -> DataFrame:
+        """The text of each node in ``ends``."""
+        wanted = copies.join(ends.distinct(), "node").withColumnRenamed("doc_id", "of")
+        found = texts.select("doc_id", "text", *identity).join(wanted, key)
+        found = found.filter(F.col("doc_id").eqNullSafe(F.col("of"))).select("node", "text")
+        return materialise(found.dropDuplicates(["node"]))
 
     least = threshold - MARGIN
-    parts = F.ceil(F.col("size") / TILE_ROWS)
-    trees = compare(
-        members.filter(F.col("band") < FIRST_BANDS).withColumn("part", F.pmod(F.xxhash64("node", "key"), parts)),
-        lambda rows: strongest_tree(sketch_matrix(rows), least),
+    part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("size") / TILE_ROWS))
+    early = materialise(members.filter(F.col("band") < FIRST_BANDS).select("key", "node", part.alias("part")))
+    trees = materialise(
+        in_bunches(early, 8192)
+        .join(sketches.drop("bands"), "node")
+        .groupBy("bunch")
+        .applyInPandas(link_trees(least), "a long, b long")
+        .distinct()
+    )
+    found = with_texts(trees.select(F.explode(F.array("a", "b")).alias("node")))
+    links = materialise(
+        trees.join(found.toDF("a", "text_a"), "a")
+        .join(found.toDF("b", "text_b"), "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(near_enough(threshold), "a long, b long")
     )
-    links = verified(trees)
     joined = components(links)
 
     # Buckets that still hold several classes: all but the largest class meet everyone.
@@ -254,21 +316,30 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     across = F.explode(F.sequence(F.lit(0), F.col("columns") - 1))
     down = F.explode(F.sequence(F.lit(0), F.col("rows") - 1))
     spread = F.xxhash64("node", "key")
-    left = apart.filter("is_apart").withColumn("column", across).withColumn("part", F.pmod(spread, "rows") * F.col("columns") + F.col("column"))
-    right = apart.withColumn("row", down).withColumn("part", F.col("row") * F.col("columns") + F.pmod(spread, "columns"))
-    tiles = left.select("key", "part", "node", "component", F.lit(True).alias("is_left")).unionByName(
-        right.select("key", "part", "node", "component", F.lit(False).alias("is_left"))
+    left = apart.filter("is_apart").withColumn("column", across)
+    left = left.withColumn("part", F.pmod(spread, "rows") * F.col("columns") + F.col("column"))
+    right = apart.withColumn("row", down)
+    right = right.withColumn("part", F.col("row") * F.col("columns") + F.pmod(spread, "columns"))
+    fields = ["key", "part", "band", "node", "component"]
+    tiles = materialise(
+        left.select(*fields, F.lit(True).alias("is_left")).union(right.select(*fields, F.lit(False)))
     )
-
-    def meet(rows: pd.DataFrame) -> list[tuple[int, int]]:
-        is_left, component, values = rows["is_left"].to_numpy(), rows["component"].to_numpy(), sketch_matrix(rows)
-        a, b = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-        close = (agreement(values[a], values[b]) >= least) & (component[a][:, None] != component[b])
-        x, y = np.nonzero(close)
-        return list(zip(a[x], b[y], strict=True))
-
-    rest = verified(compare(tiles, meet, "component is_left").join(trees, ["a", "b"], "left_anti"))
-    classes = components(links.union(rest))
+    close = materialise(
+        in_bunches(tiles, 8192)
+        .join(sketches, "node")
+        .groupBy("bunch")
+        .applyInPandas(
+            find_close(least), "key long, part long, band int, node long, component long, is_left boolean"
+        )
+    )
+    rest = (
+        in_bunches(close, 2048)
+        .join(sketches, "node")
+        .join(with_texts(close.select("node")), "node")
+        .groupBy("bunch")
+        .applyInPandas(link_classes(least, threshold), "a long, b long")
+    )
+    classes = components(materialise(links.union(rest)))
 
     numbered = signed.join(copies.select(*key, "node"), key, "left").select(
         "row", "doc_id", F.when(F.col("bands").isNull(), F.col("row")).otherwise(F.col("node")).alias("node")
