@@ -234,8 +234,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Texts link if their probability Jaccard similarity over shingles of five words is
     at least ``threshold``; a class is everything that links connect. Returns doc_id,
-    ``class_id`` (the smallest doc_id of the class), ``class_size`` (its rows) and
-    ``kept``, which is true for one row of each class.
+    ``class_id`` (the smallest doc_id of the class), ``class_size`` (its rows), ``kept``,
+    which is true for one row of each class, and ``text_hash``.
 
     Words are runs of letters and digits, whatever their case. Texts of fewer than
     five words have one shingle of them all. Texts without words, null and empty
@@ -342,17 +342,35 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     classes = components(materialise(links.union(rest)))
 
     numbered = signed.join(copies.select(*key, "node"), key, "left").select(
-        "row", "doc_id", F.when(F.col("bands").isNull(), F.col("row")).otherwise(F.col("node")).alias("node")
+        "row", "doc_id", "text_hash", F.when(F.col("bands").isNull(), F.col("row")).otherwise(F.col("node")).alias("node")
     )
     rows = materialise(
-        numbered.join(classes, "node", "left").select("row", "doc_id", F.coalesce("component", "node").alias("class"))
+        numbered.join(classes, "node", "left").select("row", "doc_id", "text_hash", F.coalesce("component", "node").alias("class"))
     )
     heads = rows.groupBy("class").agg(first, F.count("*").alias("class_size"))
     return rows.join(heads, "class").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
+        "doc_id",
+        F.col("first.doc_id").alias("class_id"),
+        "class_size",
+        (F.col("row") == F.col("first.row")).alias("kept"),
+        "text_hash",
     )
 
 
+def without_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates, and all their columns.
+
+    Documents without words all stay.
+    """
+    each = near_duplicates(docs, threshold).groupBy("doc_id", "text_hash")
+    counts = each.agg(F.count("*").alias("n"), F.count_if("kept").alias("n_kept")).filter("n_kept < n")
+    marks = counts.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "n_kept")
+    same = F.col("document.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("document.text") == F.col("hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("document")).join(marks, same, "left")
+    once = rows.filter("n_kept > 0").dropDuplicates(["of", "hash"])
+    return rows.filter("n_kept IS NULL").union(once).select("document.*")
+
+
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of each of ``documents``."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

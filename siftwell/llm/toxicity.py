@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from siftwell.session import materialise
 
 # Common insults in English.
-INSULTS = (
+INSULTS = frozenset((
     "bastard", "bitch", "clown", "disgusting", "dumb", "fool", "idiot", "loser", "moron",
     "pathetic", "pig", "scum", "stupid", "trash", "ugly", "worthless",
-)
+))
 # Words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     "you your yours yourself du dich dir dein deine euch euer ihr tu te toi ton ta tes "
@@ -64,7 +64,7 @@ def features(text: str, lexicon: Lexicon, heads: frozenset[str]) -> list[float]:
     """The dense features of one text; ``heads`` are the lexicon's shortest beginnings."""
     words = WORDS.findall(text.lower())
     n_words, n_chars = len(words) + 1.0, len(text) + 1.0
-    given = sum(map(words.count, INSULTS)) if words else 0
+    given = sum(map(INSULTS.__contains__, words))
     weights, near = [], 0
     for at, word in enumerate(words):
         if word[:SHORTEST] in heads and (weight := weigh(word, lexicon)):
