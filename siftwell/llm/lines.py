@@ -113,12 +113,37 @@ def banded_distance(left: Column, right: Column, edits: int) -> Column:
     return named(F.struct(F.split(left, "").alias("a"), F.split(right, "").alias("b")), distance)
 
 
+def common_start(left: Column, right: Column) -> Column:
+    """How many characters two strings share from the start, found by halving steps."""
+
+    def longer(found: Column, step: Column) -> Column:
+        a, b = (F.substr(c, found + 1, step) for c in (left, right))
+        return F.when((F.char_length(a) == step) & (a == b), found + step).otherwise(found)
+
+    steps = F.transform(F.sequence(F.lit(20), F.lit(0), F.lit(-1)), lambda n: F.call_function("shiftleft", F.lit(1), n))
+    return F.aggregate(steps, F.lit(0), longer)
+
+
+def within(left: Column, right: Column, edits: int) -> Column:
+    """Whether two lines differ by at most ``edits`` edits.
+
+    Most candidates that differ by more do so soon after their first difference, so a
+    short piece from there rules them out. Cutting both to the same length adds at most
+    as many edits again.
+    """
+    near_length = F.abs(F.char_length(left) - F.char_length(right)) <= edits
+    start = common_start(left, right) + 1
+    piece = F.lit(16 * (edits + 1))
+    soon = F.levenshtein(F.substr(left, start, piece), F.substr(right, start, piece), 2 * edits) >= 0
+    return F.when(near_length & soon, banded_distance(left, right, edits) <= edits).otherwise(F.lit(False))
+
+
 def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Classes (node, component) of ``lines`` (line_hash, line), which are all different.
 
     Only lines with a near copy are returned. In each set of lines that share a segment,
     all are held against one of them first; only those in other classes than that one
-    then meet each other.
+    then meet the others, and only similar pairs leave that join.
     """
     rows = lines.select("line_hash", F.inline(probes(F.col("line"), edits, min_chars))).filter("key is not null")
     same = Window.partitionBy("key")
@@ -128,41 +153,42 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
         .filter((F.col("n") > 1) & F.col("first_line").isNotNull())
         .drop("n")
     )
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        low, high = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-        pairs = materialise(pairs.filter("x != y").select(low, high).distinct())
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
-        bucket = F.pmod("line_hash", F.lit(FILTER_BUCKETS))
-        # At most one row for each bucket, so this is small for any number of lines.
-        some = F.broadcast(ends.select(bucket.alias("bucket")).distinct())
-        found = lines.withColumn("bucket", bucket).join(some, "bucket", "left_semi").join(ends, "line_hash")
-        found = materialise(found.select("line_hash", "line"))
-        possible = F.abs(F.char_length("line_a") - F.char_length("line_b")) <= edits
-        for ends_of in (F.left, F.right):
-            # Cutting both lines to the same length adds at most as many edits again.
-            a, b = (ends_of(F.col(c), F.lit(min_chars)) for c in ("line_a", "line_b"))
-            possible &= F.levenshtein(a, b, 2 * edits) >= 0
-        distance = F.when(possible, banded_distance(F.col("line_a"), F.col("line_b"), edits))
-        return materialise(
-            pairs.join(found.toDF("a", "line_a"), "a")
-            .join(found.toDF("b", "line_b"), "b")
-            .filter(distance <= edits)
-            .select("a", "b")
-        )
-
-    links = verified(shared.select(F.col("line_hash").alias("x"), F.col("first_line").alias("y")))
+    wanted = shared.select("line_hash").distinct()
+    bucket = F.pmod("line_hash", F.lit(FILTER_BUCKETS))
+    # At most one row for each bucket, so this is small for any number of lines.
+    some = F.broadcast(wanted.select(bucket.alias("bucket")).distinct())
+    few = lines.withColumn("bucket", bucket).join(some, "bucket", "left_semi")
+    texts = materialise(few.join(wanted, "line_hash").select("line_hash", "line"))
+
+    links = materialise(
+        shared.filter("line_hash != first_line")
+        .select(F.col("line_hash").alias("a"), F.col("first_line").alias("b"))
+        .distinct()
+        .join(texts.toDF("a", "line_a"), "a")
+        .join(texts.toDF("b", "line_b"), "b")
+        .filter(within(F.col("line_a"), F.col("line_b"), edits))
+        .select("a", "b")
+    )
     classes = components(links).toDF("line_hash", "class")
-    placed = shared.join(classes, "line_hash", "left").withColumn("class", F.coalesce("class", "line_hash"))
     heads = classes.toDF("first_line", "first_class")
     placed = materialise(
-        placed.join(heads, "first_line", "left").withColumn("first_class", F.coalesce("first_class", "first_line"))
+        shared.join(texts, "line_hash")
+        .join(classes, "line_hash", "left")
+        .join(heads, "first_line", "left")
+        .withColumn("class", F.coalesce("class", "line_hash"))
+        .withColumn("is_apart", F.col("class") != F.coalesce("first_class", "first_line"))
+        .select("key", "line_hash", "line", "is_segment", "class", "is_apart")
+    )
+    x, y = placed.filter("is_apart").alias("x"), placed.alias("y")
+    rest = x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.class") != F.col("y.class"))
+        & (F.col("x.is_segment") | F.col("y.is_segment"))
+        & within(F.col("x.line"), F.col("y.line"), edits),
     )
-    x, y = placed.alias("x"), placed.filter("is_segment").alias("y")
-    apart = (F.col("x.class") != F.col("x.first_class")) | (F.col("y.class") != F.col("y.first_class"))
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") != F.col("y.class")) & apart)
-    rest = rest.select(F.col("x.line_hash").alias("x"), F.col("y.line_hash").alias("y"))
-    return components(links.union(verified(rest)))
+    rest = rest.select(F.col("x.line_hash").alias("a"), F.col("y.line_hash").alias("b"))
+    return components(materialise(links.union(rest)))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, least_chars: int = 20) -> DataFrame:
