@@ -19,35 +19,38 @@ from siftwell.session import materialise
 FILTER_BUCKETS = 1 << 20
 
 
-def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """First position (from 1) and length of a segment; the longer ones come last."""
-    parts = edits + 1
-    short = F.floor(length / parts)
-    n_long = length % parts
-    before = F.greatest(F.lit(0), number - (parts - n_long))
-    size = short + (F.lit(number) >= parts - n_long).cast("long")
-    return (number * short + before + 1).cast("int"), size.cast("int")
-
-
-def probes(line: Column, edits: int, min_chars: int) -> Column:
-    """Keys (key, is_segment) of a line's own segments and of substrings to look up.
+def probes(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Keys of each line's segments, and of substrings that may be other lines' segments.
 
     A line looks for segments of lines that are as long or up to ``edits`` shorter.
     Substrings are taken where a segment can be if the edits on either side of it are
-    as few as they must be for one of the segments.
+    as few as they must be for one of the segments. Returns line_hash, key and
+    is_segment.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.char_length(line) - shorter
-        for number in range(edits + 1):
-            start, size = segment(length, number, edits)
-            first = max(-number, shorter - (edits - number))
-            last = min(number, shorter + (edits - number))
-            for shift in range(first, last + 1):
-                part = F.substr(line, start + shift, size)
-                key = F.when(length >= min_chars, F.xxhash64(part, length, F.lit(number)))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("is_segment")))
-    return F.array(*keys)
+    places = [
+        (shorter, number, shift)
+        for shorter in range(edits + 1)
+        for number in range(edits + 1)
+        for shift in range(max(-number, shorter - (edits - number)), min(number, shorter + (edits - number)) + 1)
+    ]
+    fields = ("shorter", "number", "shift")
+    table = F.array(*(F.struct(*(F.lit(v).alias(f) for f, v in zip(fields, p, strict=True))) for p in places))
+    parts = F.lit(edits + 1)
+    # The longer segments come last.
+    n_short = parts - F.col("length") % parts
+    size = F.expr(f"length div {edits + 1}") + (F.col("number") >= n_short).cast("int")
+    start = F.col("number") * F.expr(f"length div {edits + 1}") + F.greatest(F.lit(0), F.col("number") - n_short) + 1
+    part = F.substr("line", (start + F.col("shift")).cast("int"), size.cast("int"))
+    return (
+        lines.select("line_hash", "line", F.inline(table))
+        .withColumn("length", F.char_length("line") - F.col("shorter"))
+        .filter(F.col("length") >= min_chars)
+        .select(
+            "line_hash",
+            F.xxhash64(part, "length", "number").alias("key"),
+            ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("is_segment"),
+        )
+    )
 
 
 def banded_distance(left: Column, right: Column, edits: int) -> Column:
@@ -120,7 +123,8 @@ def common_start(left: Column, right: Column) -> Column:
         a, b = (F.substr(c, found + 1, step) for c in (left, right))
         return F.when((F.char_length(a) == step) & (a == b), found + step).otherwise(found)
 
-    steps = F.transform(F.sequence(F.lit(20), F.lit(0), F.lit(-1)), lambda n: F.call_function("shiftleft", F.lit(1), n))
+    largest = F.floor(F.log2(F.char_length(left) + 1)).cast("int")
+    steps = F.transform(F.sequence(largest, F.lit(0), F.lit(-1)), lambda n: F.call_function("shiftleft", F.lit(1), n))
     return F.aggregate(steps, F.lit(0), longer)
 
 
@@ -145,7 +149,7 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     all are held against one of them first; only those in other classes than that one
     then meet the others, and only similar pairs leave that join.
     """
-    rows = lines.select("line_hash", F.inline(probes(F.col("line"), edits, min_chars))).filter("key is not null")
+    rows = probes(lines, edits, min_chars)
     same = Window.partitionBy("key")
     segment_of = F.when(F.col("is_segment"), F.col("line_hash"))
     shared = materialise(
