@@ -224,7 +224,7 @@ def attach_p_values(results: DataFrame) -> DataFrame:
     e = e.alias("a").join(cols.alias("b"), [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys] + [F.col("a.independent_var_value") == F.col("b.independent_var_value")]).select("a.*", "b.c_tot")
     e = e.alias("a").join(tot.alias("b"), [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]).select("a.*", "b.total", "b.r", "b.c")
     stat = e.groupBy(*keys).agg(
-        (F.sum(F.col("o") * F.col("o") * F.col("total") / (F.col("r_tot") * F.col("c_tot"))) - F.first("total")).alias("stat"),
+        (F.sum(F.col("o").cast("double") * F.col("o") * F.col("total") / (F.col("r_tot").cast("double") * F.col("c_tot"))) - F.first("total")).alias("stat"),
         F.first("r").alias("r"), F.first("c").alias("c"),
     )
     dof = (F.col("r") - 1) * (F.col("c") - 1)

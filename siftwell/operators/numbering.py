@@ -54,15 +54,14 @@ def number_by_range(
 
 
 def number_file_rows(df: DataFrame, keys: list[Column], name: str = "id", partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n by ``keys`` (ascending, nulls first), lazily.
+    """Number rows 1..n by ``keys`` (ascending, nulls first).
 
-    ``df`` must read files and only filter or project them, so that a row's
-    scan position (``monotonically_increasing_id`` right after the scan) is
-    the same in every evaluation. Only a narrow table of keys and positions
-    is numbered and written; the ids are joined back on the position, so
-    later steps still read just the columns they need from the exports.
+    The rows are written once together with their scan position, which breaks ties
+    and joins the ids back. A position that is computed again would differ whenever
+    the files are split in another way, for example after executors were lost.
+    Later steps still read just the columns they need from the written rows.
     """
-    staged = df.withColumn("__tie", F.monotonically_increasing_id())
+    staged = materialise(df.withColumn("__tie", F.monotonically_increasing_id()))
     names = [f"__o{i}" for i in range(len(keys))]
     narrow = staged.select(*[k.alias(n) for k, n in zip(keys, names)], "__tie")
     order = [F.col(n).asc_nulls_first() for n in names] + [F.col("__tie").asc()]

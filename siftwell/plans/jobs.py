@@ -221,24 +221,24 @@ def enrich_admin_names(spark: SparkSession, folder: str) -> DataFrame:
 # Checks and the log ---------------------------------------------------------
 
 def check_rules(spark: SparkSession, folder: str) -> DataFrame:
-    h = logs.check_rules(inputs.households(spark, folder), logs.HOUSEHOLD_RULES)
-    k = logs.check_rules(inputs.key_informants(spark, folder), logs.KEY_INFORMANT_RULES)
+    h = logs.check_rules(inputs.consolidate_households(spark, folder), logs.HOUSEHOLD_RULES)
+    k = logs.check_rules(inputs.consolidate_key_informants(spark, folder), logs.KEY_INFORMANT_RULES)
     return h.unionByName(k)
 
 
 def flags_to_log(spark: SparkSession, folder: str) -> DataFrame:
-    h = inputs.households(spark, folder)
+    h = inputs.consolidate_households(spark, folder)
     rule = logs.HOUSEHOLD_RULES[1]
     return logs.flags_to_log(h, rule.test(h), rule.check_id, rule.variables, rule.issue)
 
 
 def check_choice_domain(spark: SparkSession, folder: str) -> DataFrame:
     _, choices = inputs.household_forms(spark, folder)
-    return quality.check_choice_domain(inputs.households(spark, folder), quality.choice_codes(choices, "enum_agency"))
+    return quality.check_choice_domain(inputs.consolidate_households(spark, folder), quality.choice_codes(choices, "enum_agency"))
 
 
 def check_missingness(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_missingness(inputs.households(spark, folder))
+    return quality.check_missingness(inputs.consolidate_households(spark, folder))
 
 
 def _integer_questions(spark, folder, h):
@@ -247,7 +247,7 @@ def _integer_questions(spark, folder, h):
 
 
 def _outliers(spark, folder, method):
-    h = inputs.households(spark, folder)
+    h = inputs.consolidate_households(spark, folder)
     return quality.detect_outliers(h, _integer_questions(spark, folder, h), method)
 
 
@@ -346,15 +346,15 @@ def relabel_headers(spark: SparkSession, folder: str) -> DataFrame:
 # Estimates and report -------------------------------------------------------
 
 def estimate_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.estimate_shares(inputs.households(spark, folder), "access_issues", "g_district")
+    return analysis.estimate_shares(inputs.consolidate_households(spark, folder), "access_issues", "g_district")
 
 
 def estimate_means(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.estimate_means(inputs.households(spark, folder), "hh_number", "g_district")
+    return analysis.estimate_means(inputs.consolidate_households(spark, folder), "hh_number", "g_district")
 
 
 def _plan_results(spark, folder, keep_counts=False):
-    h = inputs.households(spark, folder)
+    h = inputs.consolidate_households(spark, folder)
     plan = ingest.read_analysis_plan(tables.read_plan(spark, folder), "hh", h.columns)
     return analysis.run_analysis_plan(h, analysis.plan_analyses(plan), keep_counts)
 
@@ -376,21 +376,21 @@ def pivot_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.district_profile(inputs.households(spark, folder))
+    return analysis.district_profile(inputs.consolidate_households(spark, folder))
 
 
 def spread_agencies(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.spread_agencies(analysis.district_profile(inputs.households(spark, folder)))
+    return analysis.spread_agencies(analysis.district_profile(inputs.consolidate_households(spark, folder)))
 
 
 def district_report(spark: SparkSession, folder: str) -> DataFrame:
-    h = inputs.households(spark, folder)
+    h = inputs.consolidate_households(spark, folder)
     report, _ = analyse_plan.analyse(h, tables.read_plan(spark, folder), "hh", tables.read_gazetteer(spark, folder))
     return report
 
 
 def modes(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.modes(inputs.households(spark, folder), "water_source", "g_district")
+    return analysis.modes(inputs.consolidate_households(spark, folder), "water_source", "g_district")
 
 
 def add_survey_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,7 +424,7 @@ def expand_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Household rows with a 0/1 column per declared choice of each select question."""
     form, choices = inputs.household_forms(spark, folder)
     catalog = forms.catalog_rows(forms.select_catalog(form, choices))
-    return forms.expand_choices(inputs.households(spark, folder), catalog)
+    return forms.expand_choices(inputs.households(spark, folder), catalog, refresh=True)
 
 
 def drop_test_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ flagged AS (
     )
 )
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, v.variable, 'The agency name entered is not part of the tool''s choices.' AS issue,
+       g_sub_district AS area, v.variable, 'The agency is missing, unlisted or given as other.' AS issue,
        CASE v.variable WHEN 'g_enum_agency' THEN g_enum_agency ELSE g_enum_agency_other END AS old_value,
        '' AS new_value, '2' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM flagged CROSS JOIN (VALUES ('g_enum_agency'), ('g_enum_agency_other')) AS v(variable)

@@ -52,12 +52,12 @@ k AS (
     FROM ki_common
 )
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'access_issues' AS variable, 'The household reported issues accessing to water but no accessing issues were highlighted.' AS issue, access_issues AS old_value,
+       g_sub_district AS area, 'access_issues' AS variable, 'Water access was answered with no issues, yet the list of issues was filled in with none or few.' AS issue, access_issues AS old_value,
        '' AS new_value, 'HH.1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(access_issues = 'no' AND (contains(what_access_issues, 'none') OR contains(what_access_issues, 'few')), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'what_access_issues' AS variable, 'The household reported issues accessing to water but no accessing issues were highlighted.' AS issue, what_access_issues AS old_value,
+       g_sub_district AS area, 'what_access_issues' AS variable, 'Water access was answered with no issues, yet the list of issues was filled in with none or few.' AS issue, what_access_issues AS old_value,
        '' AS new_value, 'HH.1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(access_issues = 'no' AND (contains(what_access_issues, 'none') OR contains(what_access_issues, 'few')), false)
 UNION ALL
@@ -72,27 +72,27 @@ SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last
 FROM h WHERE coalesce(treat_drinking_water = 'never' AND (treatment_reason IS NULL OR treatment_reason = ''), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'access_soap_issues' AS variable, 'The household reported not having issues accessing soap but soap was not accessible or affordable at market.' AS issue, access_soap_issues AS old_value,
+       g_sub_district AS area, 'access_soap_issues' AS variable, 'Soap is marked as too dear, hard to reach or missing from the market, against the answer that there are no soap issues.' AS issue, access_soap_issues AS old_value,
        '' AS new_value, 'HH.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(access_soap_issues = 'no' AND (what_access_soap_issues IN ('too_expensive', 'difficulty_reach') OR contains(difficulty_access2, 'not_accessible') OR contains(difficulty_access2, 'not_affordable')), false) AND access_soap_issues IS NOT NULL
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'what_access_soap_issues' AS variable, 'The household reported not having issues accessing soap but soap was not accessible or affordable at market.' AS issue, what_access_soap_issues AS old_value,
+       g_sub_district AS area, 'what_access_soap_issues' AS variable, 'Soap is marked as too dear, hard to reach or missing from the market, against the answer that there are no soap issues.' AS issue, what_access_soap_issues AS old_value,
        '' AS new_value, 'HH.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(access_soap_issues = 'no' AND (what_access_soap_issues IN ('too_expensive', 'difficulty_reach') OR contains(difficulty_access2, 'not_accessible') OR contains(difficulty_access2, 'not_affordable')), false) AND what_access_soap_issues IS NOT NULL
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'difficulty_access2' AS variable, 'The household reported not having issues accessing soap but soap was not accessible or affordable at market.' AS issue, difficulty_access2 AS old_value,
+       g_sub_district AS area, 'difficulty_access2' AS variable, 'Soap is marked as too dear, hard to reach or missing from the market, against the answer that there are no soap issues.' AS issue, difficulty_access2 AS old_value,
        '' AS new_value, 'HH.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(access_soap_issues = 'no' AND (what_access_soap_issues IN ('too_expensive', 'difficulty_reach') OR contains(difficulty_access2, 'not_accessible') OR contains(difficulty_access2, 'not_affordable')), false) AND difficulty_access2 IS NOT NULL
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'share_facility' AS variable, 'The household reported sharing sanitation facilities but did not indicate with how many households.' AS issue, share_facility AS old_value,
+       g_sub_district AS area, 'share_facility' AS variable, 'The facility is shared, but the number of other households is blank.' AS issue, share_facility AS old_value,
        '' AS new_value, 'HH.4' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(share_facility = 'Yes' AND (hh_share_facility IS NULL OR hh_share_facility = ''), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'hh_share_facility' AS variable, 'The household reported sharing sanitation facilities but did not indicate with how many households.' AS issue, hh_share_facility AS old_value,
+       g_sub_district AS area, 'hh_share_facility' AS variable, 'The facility is shared, but the number of other households is blank.' AS issue, hh_share_facility AS old_value,
        '' AS new_value, 'HH.4' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM h WHERE coalesce(share_facility = 'Yes' AND (hh_share_facility IS NULL OR hh_share_facility = ''), false)
 UNION ALL
@@ -107,21 +107,21 @@ SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last
 FROM k WHERE coalesce(w_wateraccess = 'no' AND w_waterneeds IN ('none', 'few'), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'h_have_soap' AS variable, 'The community KI reported households having issues with accessing soap but no access constraints were reported' AS issue, h_have_soap AS old_value,
+       g_sub_district AS area, 'h_have_soap' AS variable, 'Few or no homes hold soap, while the answer on soap access names no difficulty.' AS issue, h_have_soap AS old_value,
        '' AS new_value, 'KI.2' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM k WHERE coalesce(h_soapaccess = 'no' AND h_have_soap IN ('none', 'few'), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'h_soapaccess' AS variable, 'The community KI reported households having issues with accessing soap but no access constraints were reported' AS issue, h_soapaccess AS old_value,
+       g_sub_district AS area, 'h_soapaccess' AS variable, 'Few or no homes hold soap, while the answer on soap access names no difficulty.' AS issue, h_soapaccess AS old_value,
        '' AS new_value, 'KI.2' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM k WHERE coalesce(h_soapaccess = 'no' AND h_have_soap IN ('none', 'few'), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'h_soapaccess' AS variable, 'The community KI reported the majority of the households having soap but soap wasn''t available ni the past 30-days.' AS issue, h_soapaccess AS old_value,
+       g_sub_district AS area, 'h_soapaccess' AS variable, 'Half or all homes are said to reach soap, while bar soap is marked as out of reach.' AS issue, h_soapaccess AS old_value,
        '' AS new_value, 'KI.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM k WHERE coalesce(h_soapaccess IN ('half', 'everyone') AND h_barsoap = 'not_accessible', false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'h_barsoap' AS variable, 'The community KI reported the majority of the households having soap but soap wasn''t available ni the past 30-days.' AS issue, h_barsoap AS old_value,
+       g_sub_district AS area, 'h_barsoap' AS variable, 'Half or all homes are said to reach soap, while bar soap is marked as out of reach.' AS issue, h_barsoap AS old_value,
        '' AS new_value, 'KI.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM k WHERE coalesce(h_soapaccess IN ('half', 'everyone') AND h_barsoap = 'not_accessible', false)

@@ -197,14 +197,14 @@ fences AS (
         GROUP BY variable HAVING count(y) >= 2
     )
 )
-SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname, g_sub_district AS area, 'g_sub_district' AS variable, 'The value entered is not a valid Pcode.' AS issue, g_sub_district AS old_value,
+SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname, g_sub_district AS area, 'g_sub_district' AS variable, 'This is no place code of the gazetteer.' AS issue, g_sub_district AS old_value,
        coalesce(sub_district_code, '') AS new_value, '1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM resolved WHERE sub_district_code IS NULL OR sub_district_step <> 'code'
 UNION ALL
-SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname, g_sub_district AS area, 'g_district', 'The value entered is not a valid Pcode.', g_district, coalesce(district_code, ''), '1', 'Checked with partner', 'ON'
+SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname, g_sub_district AS area, 'g_district', 'This is no place code of the gazetteer.', g_district, coalesce(district_code, ''), '1', 'Checked with partner', 'ON'
 FROM resolved WHERE district_code IS NULL OR district_step <> 'code'
 UNION ALL
-SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname, g_sub_district AS area, v.variable, 'The agency name entered is not part of the tool''s choices.' AS issue,
+SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname, g_sub_district AS area, v.variable, 'The agency is missing, unlisted or given as other.' AS issue,
        CASE v.variable WHEN 'g_enum_agency' THEN g_enum_agency ELSE g_enum_agency_other END AS old_value,
        '' AS new_value, '2' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM src CROSS JOIN (VALUES ('g_enum_agency'), ('g_enum_agency_other')) AS v(variable)
@@ -220,12 +220,12 @@ SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last
 FROM cells JOIN fences USING (variable) WHERE y < lo OR y > hi
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'access_issues' AS variable, 'The household reported issues accessing to water but no accessing issues were highlighted.' AS issue, access_issues AS old_value,
+       g_sub_district AS area, 'access_issues' AS variable, 'Water access was answered with no issues, yet the list of issues was filled in with none or few.' AS issue, access_issues AS old_value,
        '' AS new_value, 'HH.1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(access_issues = 'no' AND (contains(what_access_issues, 'none') OR contains(what_access_issues, 'few')), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'what_access_issues' AS variable, 'The household reported issues accessing to water but no accessing issues were highlighted.' AS issue, what_access_issues AS old_value,
+       g_sub_district AS area, 'what_access_issues' AS variable, 'Water access was answered with no issues, yet the list of issues was filled in with none or few.' AS issue, what_access_issues AS old_value,
        '' AS new_value, 'HH.1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(access_issues = 'no' AND (contains(what_access_issues, 'none') OR contains(what_access_issues, 'few')), false)
 UNION ALL
@@ -240,27 +240,27 @@ SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last
 FROM clean WHERE coalesce(treat_drinking_water = 'never' AND (treatment_reason IS NULL OR treatment_reason = ''), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'access_soap_issues' AS variable, 'The household reported not having issues accessing soap but soap was not accessible or affordable at market.' AS issue, access_soap_issues AS old_value,
+       g_sub_district AS area, 'access_soap_issues' AS variable, 'Soap is marked as too dear, hard to reach or missing from the market, against the answer that there are no soap issues.' AS issue, access_soap_issues AS old_value,
        '' AS new_value, 'HH.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(access_soap_issues = 'no' AND (what_access_soap_issues IN ('too_expensive', 'difficulty_reach') OR contains(difficulty_access2, 'not_accessible') OR contains(difficulty_access2, 'not_affordable')), false) AND access_soap_issues IS NOT NULL
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'what_access_soap_issues' AS variable, 'The household reported not having issues accessing soap but soap was not accessible or affordable at market.' AS issue, what_access_soap_issues AS old_value,
+       g_sub_district AS area, 'what_access_soap_issues' AS variable, 'Soap is marked as too dear, hard to reach or missing from the market, against the answer that there are no soap issues.' AS issue, what_access_soap_issues AS old_value,
        '' AS new_value, 'HH.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(access_soap_issues = 'no' AND (what_access_soap_issues IN ('too_expensive', 'difficulty_reach') OR contains(difficulty_access2, 'not_accessible') OR contains(difficulty_access2, 'not_affordable')), false) AND what_access_soap_issues IS NOT NULL
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'difficulty_access2' AS variable, 'The household reported not having issues accessing soap but soap was not accessible or affordable at market.' AS issue, difficulty_access2 AS old_value,
+       g_sub_district AS area, 'difficulty_access2' AS variable, 'Soap is marked as too dear, hard to reach or missing from the market, against the answer that there are no soap issues.' AS issue, difficulty_access2 AS old_value,
        '' AS new_value, 'HH.3' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(access_soap_issues = 'no' AND (what_access_soap_issues IN ('too_expensive', 'difficulty_reach') OR contains(difficulty_access2, 'not_accessible') OR contains(difficulty_access2, 'not_affordable')), false) AND difficulty_access2 IS NOT NULL
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'share_facility' AS variable, 'The household reported sharing sanitation facilities but did not indicate with how many households.' AS issue, share_facility AS old_value,
+       g_sub_district AS area, 'share_facility' AS variable, 'The facility is shared, but the number of other households is blank.' AS issue, share_facility AS old_value,
        '' AS new_value, 'HH.4' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(share_facility = 'Yes' AND (hh_share_facility IS NULL OR hh_share_facility = ''), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'hh_share_facility' AS variable, 'The household reported sharing sanitation facilities but did not indicate with how many households.' AS issue, hh_share_facility AS old_value,
+       g_sub_district AS area, 'hh_share_facility' AS variable, 'The facility is shared, but the number of other households is blank.' AS issue, hh_share_facility AS old_value,
        '' AS new_value, 'HH.4' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM clean WHERE coalesce(share_facility = 'Yes' AND (hh_share_facility IS NULL OR hh_share_facility = ''), false)
 )

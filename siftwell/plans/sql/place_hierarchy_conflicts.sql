@@ -68,7 +68,7 @@ resolved AS (
 )
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
        g_sub_district AS area, v.variable,
-       CASE v.variable WHEN 'g_district' THEN 'The district entered doesn''t match corrected sub-district.' ELSE 'The governorate entered doesn''t match corrected sub-district.' END AS issue,
+       CASE v.variable WHEN 'g_district' THEN 'District code lies outside the resolved sub-district code.' ELSE 'Governorate code lies outside the resolved sub-district code.' END AS issue,
        CASE v.variable WHEN 'g_district' THEN g_district ELSE g_governorate END AS old_value,
        CASE v.variable WHEN 'g_district' THEN substr(c, 1, 6) ELSE substr(c, 1, 4) END AS new_value,
        '1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by

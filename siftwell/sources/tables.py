@@ -57,7 +57,8 @@ def read_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feedback(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "cleaning_feedback")
+    """Reviewed logs; files may differ in their columns."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(folder, "cleaning_feedback"))
 
 
 def read_followup(spark: SparkSession, folder: str) -> DataFrame:

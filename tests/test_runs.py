@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import localise_digits, normalise_digits
-from siftwell.plans import jobs
+from siftwell.plans import inputs, jobs
 from siftwell.sources import sinks
 
 
@@ -95,3 +95,20 @@ def test_spread_agencies_width(spark, small):
     spread = jobs.spread_agencies(spark, small)
     assert [c for c in spread.columns if c.startswith("g_enum_agency_")] == [
         f"g_enum_agency_{i}" for i in range(1, widest + 1)]
+
+
+def test_row_ids_do_not_depend_on_file_splits(spark, small, scratch):
+    """The ids stay with their interviews when executors, and so splits, change in between."""
+    for name in ("hh_common", "hh_cholera"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(9).write.parquet(f"{scratch}/{name}.parquet")
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(setting, "2")
+        numbered = inputs.households(spark, scratch).select("id", "uuid", "end")
+        first = sorted(numbered.collect(), key=lambda r: r.id)
+        spark.conf.set(setting, "64")
+        again = sorted(numbered.collect(), key=lambda r: r.id)
+    finally:
+        spark.conf.unset(setting)
+    assert [r.id for r in first] == list(range(1, inputs.consolidate_households(spark, small).count() + 1))
+    assert first == again
