@@ -143,13 +143,13 @@ def within(left: Column, right: Column, edits: int) -> Column:
 
 
 def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Classes (node, component) of ``lines`` (line_hash, line), which are all different.
+    """Classes (node, component) of ``lines`` (line_hash, line), which may repeat.
 
     Only lines with a near copy are returned. In each set of lines that share a segment,
     all are held against one of them first; only those in other classes than that one
     then meet the others, and only similar pairs leave that join.
     """
-    rows = probes(lines, edits, min_chars)
+    rows = probes(lines.distinct(), edits, min_chars)
     same = Window.partitionBy("key")
     segment_of = F.when(F.col("is_segment"), F.col("line_hash"))
     shared = materialise(
@@ -161,8 +161,8 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     bucket = F.pmod("line_hash", F.lit(FILTER_BUCKETS))
     # At most one row for each bucket, so this is small for any number of lines.
     some = F.broadcast(wanted.select(bucket.alias("bucket")).distinct())
-    few = lines.withColumn("bucket", bucket).join(some, "bucket", "left_semi")
-    texts = materialise(few.join(wanted, "line_hash").select("line_hash", "line"))
+    few = lines.withColumn("bucket", bucket).join(some, "bucket", "left_semi").select("line_hash", "line").distinct()
+    texts = materialise(few.join(wanted, "line_hash"))
 
     links = materialise(
         shared.filter("line_hash != first_line")
@@ -216,9 +216,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, least_c
     ).filter(F.char_length("line") >= least_chars)
     line_hash = F.xxhash64("line").alias("line_hash")
     places = materialise(each.select("doc_id", "text_hash", "number", line_hash))
-    lines = materialise(
-        each.filter(F.char_length("line") >= min_chars).select("line").distinct().select(line_hash, "line")
-    )
+    lines = each.filter(F.char_length("line") >= min_chars).select(line_hash, "line")
     classes = similar_lines(lines, edits, min_chars).toDF("line_hash", "class")
     placed = materialise(
         places.join(classes, "line_hash", "left").withColumn("class", F.coalesce("class", "line_hash")).drop("line_hash")
