@@ -6,8 +6,6 @@ goes through :func:`col` so that Spark never reads the dot as a struct field.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +50,11 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def any_true(conds: Iterable[Column]) -> Column:
-    """OR of the conditions where a null term counts as false."""
-    out = F.lit(False)
-    for c in conds:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
-
-
 def select_renamed(df: DataFrame, names: list[str]) -> DataFrame:
     """Give every column a new name in one projection (no chained renames)."""
     return df.select([col(old).alias(new) for old, new in zip(df.columns, names)])
+
+
+def without_dots(df: DataFrame) -> DataFrame:
+    """Headers with ``__`` for each dot, for readers that take a dot as a struct field."""
+    return select_renamed(df, [c.replace(".", "__") for c in df.columns])

@@ -34,6 +34,15 @@ def to_number(c: Column) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
+def typed_number(c: Column) -> Column:
+    """Read a count typed in any digit script as a double; other text is null.
+
+    Only a sign, digits and a fraction make a number, so ``'1e3'`` and ``'1.'`` are text.
+    """
+    s = strip(ascii_digits(c))
+    return F.when(s.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$"), s.try_cast("double"))
+
+
 def ascii_digits(c: Column) -> Column:
     """Replace Arabic-Indic and Persian digits by ASCII digits."""
     return F.translate(c, ARABIC_INDIC_DIGITS + PERSIAN_DIGITS, ASCII_DIGITS * 2)

@@ -267,9 +267,7 @@ def spread_agencies(profile: DataFrame, prefix: str = "g_enum_agency_") -> DataF
     return profile.select(*[c for c in profile.columns if c != "agencies"], *spread)
 
 
-def indicator_key(sep: str) -> Column:
-    parts = [F.col("dependent_var"), F.col("dependent_var_value"), F.col("repeat_var_value")]
-    return F.concat_ws(sep, *parts)
+INDICATOR_PARTS = ("dependent_var", "dependent_var_value", "repeat_var_value")
 
 
 def unique_headers(names: Sequence[str]) -> list[str]:
@@ -291,17 +289,22 @@ def pivot_indicators(summary: DataFrame, by: str = "independent_var_value", sep:
     its choice lists). Each group's cells are gathered into one map by a
     single aggregation, and the columns are read out of the map, so the
     expression size does not grow with the product of rows and columns.
-    Gaps take ``fill``.
+    Gaps take ``fill``. A variable that the plan asks for twice gives one column.
     """
     staged = summary.filter(F.col(by).isNotNull()).select(
-        F.col(by).alias("district"), indicator_key(sep).alias("__key"), F.col("numbers")
+        F.col(by).alias("district"),
+        F.to_json(F.struct(*INDICATOR_PARTS)).alias("__key"),
+        F.concat_ws(sep, *INDICATOR_PARTS).alias("__header"),
+        F.col("numbers"),
     )
-    keys = [r["__key"] for r in staged.select("__key").distinct().orderBy("__key").collect()]
-    cells = staged.groupBy("district").agg(
+    found = staged.select("__header", "__key").distinct().orderBy("__header", "__key").collect()
+    keys, headers = [r["__key"] for r in found], [r["__header"] for r in found]
+    once = staged.groupBy("district", "__key").agg(F.max("numbers").alias("numbers"))
+    cells = once.groupBy("district").agg(
         F.map_from_entries(F.collect_list(F.struct("__key", "numbers"))).alias("__cells")
     )
     out = []
-    for key, header in zip(keys, unique_headers(keys)):
+    for key, header in zip(keys, unique_headers(headers)):
         value = F.try_element_at(F.col("__cells"), F.lit(key))
         if fill is not None:
             value = F.coalesce(value, F.lit(float(fill)))

@@ -126,7 +126,7 @@ def allowed_values_wide(catalog: DataFrame) -> DataFrame:
 def indicator(answer, code: str):
     """1 when ``code`` is one of the answer's tokens, 0 if not, null if unanswered."""
     tokens = F.split(answer, r"\s+")
-    return F.when(~is_empty(answer), F.array_contains(tokens, F.lit(code)).cast("int"))
+    return F.when(~is_blank(answer), F.array_contains(tokens, F.lit(code)).cast("int"))
 
 
 def expand_choices(
@@ -139,17 +139,17 @@ def expand_choices(
     """Add ``question<sep>choice`` 0/1 columns for every declared choice.
 
     ``catalog_rows`` holds (question, codes) pairs, as collected from the
-    select catalogue. Existing indicators are kept unless ``refresh``; new
-    ones are placed right after their question. One projection.
+    select catalogue. Existing indicators are kept, or with ``refresh`` follow their
+    answer, also those of choices that the catalogue lacks; new ones are placed right after their question. One projection.
     """
     codes = {q: list(c) for q, c in catalog_rows if q in df.columns and q not in skip}
     existing = set(df.columns)
     out = []
     added = set()
     for name in df.columns:
-        if refresh and any(name.startswith(q + sep) and name[len(q) + 1:] in c for q, c in codes.items()):
-            q = name.split(sep, 1)[0]
-            out.append(indicator(col(q), name[len(q) + 1:]).alias(name))
+        question, _, choice = name.partition(sep)
+        if refresh and choice and question in codes:
+            out.append(indicator(col(question), choice).alias(name))
             continue
         out.append(col(name))
         if name in codes:
@@ -268,20 +268,21 @@ def header_labels(
 ) -> list[str]:
     """New headers: question and choice parts replaced by their labels.
 
-    A lookup is exact on (question, choice). Labels with parentheses are not
-    used, '\\' becomes '-', unmatched headers stay, and a label that repeats
+    A lookup is exact on (question, choice). Names with parentheses keep their header,
+    '\\' becomes '-', unmatched headers stay, and a label that repeats
     gets the original header appended.
     """
 
     def usable(label):
-        return label is not None and label != "" and "(" not in label and ")" not in label
+        return label is not None and label != ""
 
     out = []
     for name in columns:
         new = name
-        if name in question_labels and usable(question_labels[name]):
+        is_plain = "(" not in name and ")" not in name
+        if is_plain and usable(question_labels.get(name)):
             new = question_labels[name]
-        elif sep in name:
+        elif is_plain and sep in name:
             q, choice = name.split(sep, 1)
             ql, cl = question_labels.get(q), choice_labels.get((q, choice))
             if usable(ql) and usable(cl):

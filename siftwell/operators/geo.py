@@ -231,18 +231,17 @@ def resolve_places(df: DataFrame, gazetteer: DataFrame, followup: DataFrame | No
     """Sub-district then district cascade; adds codes and the step that found them.
 
     The district's child step takes the first six characters of the resolved
-    sub-district code when that code lies in the row's governorate, so a
-    derived district is always a gazetteer district.
+    sub-district code, or of the typed one when none was found, if it lies in the
+    row's governorate and they are a gazetteer district.
     """
     sub = cascade(df, gazetteer, followup, "admin3", "g_sub_district")
     sub = sub.withColumnRenamed("__resolved", "sub_district_code").withColumnRenamed("__step", "sub_district_step")
-    resolved_sub = F.col("sub_district_code")
-    gov = col_or_null(sub, "g_governorate")
-    child = F.when(
-        resolved_sub.isNotNull() & gov.isNotNull() & resolved_sub.contains(gov),
-        F.substring(resolved_sub, 1, DISTRICT_WIDTH),
-    )
-    dis = cascade(sub, gazetteer, followup, "admin2", "g_district", child=child)
+    leaf = F.coalesce("sub_district_code", col("g_sub_district"))
+    inside = leaf.contains(col_or_null(sub, "g_governorate"))
+    sub = sub.withColumn("__child", F.when(inside, F.substring(leaf, 1, DISTRICT_WIDTH)))
+    sub = is_known(sub, "__child", gazetteer, "admin2", "__child_known")
+    child = F.when(F.col("__child_known"), F.col("__child"))
+    dis = cascade(sub, gazetteer, followup, "admin2", "g_district", child=child).drop("__child", "__child_known")
     return dis.withColumnRenamed("__resolved", "district_code").withColumnRenamed("__step", "district_step")
 
 
@@ -269,6 +268,21 @@ def patch_places(resolved: DataFrame, columns: list[str]) -> DataFrame:
     return resolved.select([fix[c].alias(c) if c in fix else col(c) for c in columns])
 
 
+def district_worklist(resolved: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Rows whose district only a reviewer can find, with the district codes of
+    their governorate and a blank final-code column."""
+    rows = resolved.filter(F.col("district_step").isNull() | (F.col("district_step") == "manual"))
+    codes = gazetteer.groupBy(F.substring("admin2Pcode", 1, GOVERNORATE_WIDTH).alias("__gov")).agg(
+        F.sort_array(F.collect_set("admin2Pcode")).alias("candidates")
+    )
+    joined = join_checked(rows, codes, col("g_governorate") == F.col("__gov"), "left")
+    return joined.select(
+        "id", "uuid", "g_governorate", "g_district", "g_sub_district",
+        F.coalesce(F.col("candidates"), F.array().cast("array<string>")).alias("candidates"),
+        F.lit(None).cast("string").alias("admin2Pcode_final"),
+    )
+
+
 def governorate_candidates(gazetteer: DataFrame) -> DataFrame:
     """Per governorate code (any code prefix): the sorted sub-district codes."""
     codes = with_prefixes(level_table(gazetteer, "admin3"))
@@ -325,6 +339,15 @@ def enrich_admin_names(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return joined.select(*[col(c) for c in front], *[col(c) for c in df.columns if c not in front])
 
 
+def add_place_names(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Add bilingual names for the sub-district code and the areas around it; places come first."""
+    names = {f"admin{n}": [f"admin{n}Name_en", f"admin{n}Name_ar"] for n in (1, 2, 3)}
+    areas = gazetteer.select(F.col("admin3Pcode").alias("__code"), *sum(names.values(), []))
+    joined = join_checked(df, areas, col("g_sub_district") == F.col("__code"), "left")
+    front = ["g_governorate", *names["admin1"], "g_district", *names["admin2"], "g_sub_district", *names["admin3"]]
+    return joined.select(*[col(c) for c in front], *[col(c) for c in df.columns if c not in front])
+
+
 def filter_valid_geo(df: DataFrame, columns: tuple[str, ...] = ("g_district", "g_sub_district"), marker: str = "YE") -> DataFrame:
     """Keep rows whose place columns are filled and look like codes (marker and a digit)."""
     cond = F.lit(True)

@@ -128,8 +128,8 @@ def delete_rows(df: DataFrame, ids: DataFrame, key: str = "uuid") -> tuple[DataF
     in_groups = flag_duplicates(df.select("id", col(key).alias(key)), key).filter("duplicate").select("id")
     stray = wanted.join(in_groups, on="id", how="left_anti")
     if not stray.isEmpty():
-        bad = [r.id for r in stray.limit(20).collect()]
-        raise ValueError(f"ids not in a duplicate group: {bad}")
+        some = [r.id for r in stray.limit(20).collect()]
+        raise ValueError(f"{stray.count()} ids not in a duplicate group, among them {some}")
     kept = df.join(wanted, on="id", how="left_anti")
     removed = df.join(wanted, on="id", how="left_semi")
     return kept, deletion_log(removed)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.operators import analysis, display, geo, quality, rows
+from siftwell.operators import analysis, display, geo
 from siftwell.plans import inputs
-from siftwell.plans.correct import correct_households
+from siftwell.plans.correct import correct, correct_households
 from siftwell.session import materialise
 from siftwell.sources import ingest, tables
 
@@ -33,15 +33,13 @@ def analyse(cleaned: DataFrame, plan: DataFrame, plan_name: str, gazetteer: Data
 
 
 def cleaned_key_informants(spark: SparkSession, folder: str) -> DataFrame:
-    """Key informant rows ready for analysis: latest per uuid, no test rows,
-    usable place codes, hierarchy derived from the sub-district."""
-    kept, _ = rows.deduplicate(inputs.key_informants(spark, folder))
-    return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(kept)))
+    """Key informant rows ready for analysis, reviewed logs replayed."""
+    return correct(inputs.key_informants(spark, folder), tables.read_feedback(spark, folder))
 
 
 def write_reports(report: DataFrame, arabic: DataFrame, out_dir: str) -> None:
-    report.write.mode("overwrite").parquet(f"{out_dir}/district_report")
-    arabic.write.mode("overwrite").parquet(f"{out_dir}/district_report_ar")
+    report.write.parquet(f"{out_dir}/district_report")
+    arabic.write.parquet(f"{out_dir}/district_report_ar")
 
 
 def analyse_households(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.operators import geo, logs, quality, rows
 from siftwell.plans import inputs
+from siftwell.session import materialise
 from siftwell.sources import ingest, sinks, tables
 
 
 def correct(subs: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
     """Cleaned submissions from numbered rows and stacked reviewed logs."""
-    kept, _ = rows.deduplicate(subs)
+    return correct_latest(rows.deduplicate(subs)[0], reviewed, on_blank)
+
+
+def correct_latest(kept: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
+    """Cleaned submissions from the latest row of each interview."""
     replay = logs.merge_logs(ingest.align_feedback(reviewed))
     fixed = logs.apply_corrections(kept, replay, on_blank)
     return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
@@ -27,6 +32,15 @@ def correct_households(spark: SparkSession, folder: str) -> DataFrame:
     return correct(inputs.households(spark, folder), tables.read_feedback(spark, folder))
 
 
+def correct_key_informants(spark: SparkSession, folder: str, out_dir: str, run_date: str) -> DataFrame:
+    """Write the cleaned key informant table by run date and tool, and the deletion log."""
+    kept, deletions = rows.split_marked(materialise(rows.mark_latest(inputs.key_informants(spark, folder))))
+    deletions.write.parquet(f"{out_dir}/deletion_log")
+    cleaned = materialise(correct_latest(kept, tables.read_feedback(spark, folder)))
+    sinks.write_datasets(cleaned, f"{out_dir}/cleaned", run_date)
+    return cleaned
+
+
 def publish_cleaned(spark: SparkSession, folder: str, out_dir: str, run_date: str) -> DataFrame:
     """Write the cleaned household table by run date and tool."""
     return sinks.write_datasets(correct_households(spark, folder), out_dir, run_date)

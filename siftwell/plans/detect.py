@@ -25,6 +25,7 @@ class Detection:
     kept: DataFrame
     deletions: DataFrame
     worklist: DataFrame
+    district_worklist: DataFrame
 
 
 def detect(
@@ -53,17 +54,18 @@ def detect(
     ruled = logs.check_rules(clean, rules)
     entries = place_entries.unionByName(agency).unionByName(missing).unionByName(outliers).unionByName(ruled)
     worklist = geo.worklist_from(resolved, gazetteer, "sub_district_code")
-    return Detection(entries, kept, deletions, worklist)
+    return Detection(entries, kept, deletions, worklist, geo.district_worklist(resolved, gazetteer))
 
 
 def write_detection(result: Detection, out_dir: str) -> DataFrame:
-    """Persist a detection run under ``out_dir`` (a rerun replaces it)."""
+    """Persist a detection run under ``out_dir`` (a new folder)."""
     entries = materialise(result.entries)
-    result.deletions.write.mode("overwrite").parquet(f"{out_dir}/deletion_log")
-    result.worklist.write.mode("overwrite").parquet(f"{out_dir}/unmatched_worklist")
+    result.deletions.write.parquet(f"{out_dir}/deletion_log")
+    result.worklist.write.parquet(f"{out_dir}/unmatched_worklist")
+    result.district_worklist.write.parquet(f"{out_dir}/unmatched_districts")
     sinks.write_logs(entries, f"{out_dir}/logs")
-    logs.check_summary(entries).write.mode("overwrite").parquet(f"{out_dir}/check_summary")
-    entries.write.mode("overwrite").parquet(f"{out_dir}/entries")
+    logs.check_summary(entries).write.parquet(f"{out_dir}/check_summary")
+    entries.write.parquet(f"{out_dir}/entries")
     return entries.sparkSession.read.parquet(f"{out_dir}/entries")
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.functions.columns import col, without_dots
+from siftwell.functions.numbers import typed_number
 from siftwell.operators import analysis, display, forms, geo, harmonise, logs, quality, rows
 from siftwell.plans import analyse as analyse_plan
 from siftwell.plans import correct as correct_plan
@@ -117,12 +119,25 @@ def allowed_values(spark: SparkSession, folder: str) -> DataFrame:
 
 # Rows and duplicates --------------------------------------------------------
 
+def consolidate_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Both household exports under one set of names and codes."""
+    return without_dots(inputs.consolidate_households(spark, folder))
+
+
+def consolidate_key_informants(spark: SparkSession, folder: str) -> DataFrame:
+    """Both key informant exports under one set of names."""
+    return without_dots(inputs.consolidate_key_informants(spark, folder))
+
+
 def assign_row_id(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.households(spark, folder).select("id", "uuid", "tool", "index")
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return rows.flag_duplicates(inputs.households(spark, folder).select("id", "uuid")).select("id", "uuid", "n", "duplicate")
+    flagged = materialise(rows.flag_duplicates(inputs.households(spark, folder).select("id", "uuid")))
+    counts = flagged.agg(F.count_if("duplicate").alias("n_flagged"), F.count("*").alias("n_rows"))
+    counts.write.parquet(f"{output_dir(spark, 'flag_duplicates')}/summary")
+    return flagged.select("id", "uuid", "n", "duplicate")
 
 
 def keep_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +147,8 @@ def keep_latest(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     kept, deletions = rows.deduplicate(inputs.households(spark, folder))
     out = output_dir(spark, "deduplicate_submissions")
-    kept.write.mode("overwrite").parquet(f"{out}/kept")
-    deletions.write.mode("overwrite").parquet(f"{out}/deletion_log")
+    kept.write.parquet(f"{out}/kept")
+    deletions.write.parquet(f"{out}/deletion_log")
     return spark.read.parquet(f"{out}/deletion_log")
 
 
@@ -176,6 +191,13 @@ def unmatched_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return geo.unmatched_worklist(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz)
 
 
+def unmatched_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Interviews whose district must be matched by hand, with candidate codes."""
+    h, gaz = _households_and_gazetteer(spark, folder)
+    h = h.select("id", "uuid", "g_governorate", "g_district", "g_sub_district")
+    return geo.district_worklist(geo.resolve_places(h, gaz, tables.read_followup(spark, folder)), gaz)
+
+
 def merge_manual_matches(spark: SparkSession, folder: str) -> DataFrame:
     h, gaz = _households_and_gazetteer(spark, folder)
     out = geo.merge_manual_matches(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz, tables.read_followup(spark, folder))
@@ -197,10 +219,11 @@ def resolve_places(spark: SparkSession, folder: str) -> DataFrame:
     out = output_dir(spark, "resolve_places")
     resolved.select(
         "id", "uuid", "sub_district_code", "sub_district_step", "district_code", "district_step"
-    ).write.mode("overwrite").parquet(f"{out}/resolution")
-    geo.patch_places(resolved, h.columns).write.mode("overwrite").parquet(f"{out}/patched")
-    geo.place_log(resolved).write.mode("overwrite").parquet(f"{out}/log")
-    geo.worklist_from(resolved, gaz, "sub_district_code").write.mode("overwrite").parquet(f"{out}/worklist")
+    ).write.parquet(f"{out}/resolution")
+    geo.patch_places(resolved, h.columns).write.parquet(f"{out}/patched")
+    geo.place_log(resolved).write.parquet(f"{out}/log")
+    geo.worklist_from(resolved, gaz, "sub_district_code").write.parquet(f"{out}/worklist")
+    geo.district_worklist(resolved, gaz).write.parquet(f"{out}/district_worklist")
     return spark.read.parquet(f"{out}/resolution")
 
 
@@ -234,7 +257,10 @@ def flags_to_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_choice_domain(spark: SparkSession, folder: str) -> DataFrame:
     _, choices = inputs.household_forms(spark, folder)
-    return quality.check_choice_domain(inputs.consolidate_households(spark, folder), quality.choice_codes(choices, "enum_agency"))
+    path = f"{output_dir(spark, 'check_choice_domain')}/external"
+    codes = quality.choice_codes(choices, "enum_agency")
+    quality.check_choice_domain(inputs.consolidate_households(spark, folder), codes).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def check_missingness(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +305,7 @@ def outlier_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_rows(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
     kept, deletions = rows.delete_rows(inputs.households(spark, folder), ids)
-    deletions.write.mode("overwrite").parquet(f"{output_dir(spark, 'delete_rows')}/deletion_log")
+    deletions.write.parquet(f"{output_dir(spark, 'delete_rows')}/deletion_log")
     return kept.select("id", "uuid")
 
 
@@ -288,7 +314,11 @@ def _entries(spark, folder):
 
 
 def route_log(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.route_log(_entries(spark, folder))
+    routed = materialise(logs.route_log(_entries(spark, folder)))
+    out = output_dir(spark, "route_log")
+    for route in ("internal", "external"):
+        routed.filter(F.col("route") == route).drop("route").write.parquet(f"{out}/{route}")
+    return routed
 
 
 def sort_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,6 +444,42 @@ def normalise_digits(spark: SparkSession, folder: str) -> DataFrame:
 
 # Correction and expansion ----------------------------------------------------
 
+def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Household rows with the reviewed logs replayed, the last entry per cell winning."""
+    return without_dots(logs.apply_corrections(inputs.households(spark, folder), merge_logs(spark, folder)))
+
+
+def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What each reviewed log entry did to the household and key informant rows."""
+    tables_ = [inputs.consolidate_households(spark, folder), inputs.consolidate_key_informants(spark, folder)]
+    return logs.audit_corrections(materialise(merge_logs(spark, folder)), tables_)
+
+
+def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Household counts and choice indicators as numbers, whatever their digit script."""
+    h = inputs.households(spark, folder)
+    counts = (*publish_plan.HOUSEHOLD_COUNTS, "hh_share_facility", "days_since_case")
+    names = [*counts, *(c for c in h.columns if forms.CHOICE_SEP in c)]
+    return without_dots(h.select("id", "uuid", *[typed_number(col(c)).alias(c) for c in names]))
+
+
+def correct_key_informants(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned key informant rows, written by run date and tool with the deletion log."""
+    out = output_dir(spark, "correct_key_informants")
+    return without_dots(correct_plan.correct_key_informants(spark, folder, out, LOG_RUN_DATE))
+
+
+def publish_dashboard_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned household rows under their original names, for dashboards and layout tools."""
+    return without_dots(publish_plan.publish_household_feeds(spark, folder, output_dir(spark, "publish_dashboard_feeds")))
+
+
+def publish_key_informant_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned key informant rows as extracts and dashboard feeds."""
+    out = output_dir(spark, "publish_key_informant_extracts")
+    return without_dots(publish_plan.publish_key_informants(spark, folder, out))
+
+
 def correct_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned household rows: latest per uuid, reviewed logs replayed, test
     interviews and rows without usable place codes dropped, hierarchy derived."""

@@ -153,8 +153,9 @@ sub_resolved AS (
 ),
 dis AS (
     SELECT sub.*, CASE WHEN sub.g_district IN (SELECT code FROM d2_areas) THEN sub.g_district END AS d_known,
-           CASE WHEN sub_district_code IS NOT NULL AND g_governorate IS NOT NULL
-                 AND contains(sub_district_code, g_governorate) THEN substr(sub_district_code, 1, 6) END AS d_child,
+           CASE WHEN contains(coalesce(sub_district_code, g_sub_district), g_governorate)
+                 AND substr(coalesce(sub_district_code, g_sub_district), 1, 6) IN (SELECT code FROM d2_areas)
+                THEN substr(coalesce(sub_district_code, g_sub_district), 1, 6) END AS d_child,
            n.arabic AS d_arabic, n.english AS d_english, s.code AS d_substring, CAST(NULL AS VARCHAR) AS d_manual
     FROM sub_resolved sub LEFT JOIN d2_name n ON sub.id = n.id LEFT JOIN d2_sub s ON sub.id = s.id 
 ),

@@ -62,8 +62,8 @@ def land_exports(exports: Mapping[str, DataFrame], out_dir: str) -> dict[str, st
     for source, df in exports.items():
         accepted, rejected = split_valid(tag_export(df, source))
         path = f"{out_dir}/landed/{source}"
-        accepted.write.mode("overwrite").parquet(path)
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{source}")
+        accepted.write.parquet(path)
+        rejected.write.parquet(f"{out_dir}/quarantine/{source}")
         paths[source] = path
     return paths
 

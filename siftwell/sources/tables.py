@@ -8,7 +8,6 @@ whatever the round size.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siftwell.functions.columns import col
@@ -63,15 +62,3 @@ def read_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_followup(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pcode_followup")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def text_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-
-
-def lit_text(value: str | None):
-    return F.lit(value).cast("string")

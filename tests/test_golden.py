@@ -254,3 +254,86 @@ def test_numbering_is_dense_and_ignores_partitioning(spark):
     assert results[0] == results[1] == results[2]
     assert [n for n, _, _ in results[0]] == list(range(1, len(data) + 1))
     assert results[0][0][1:] == ("a", 0) and results[0][-1][1:] == ("c", None)
+
+
+def test_corrected_text_stays_as_typed(spark):
+    df = text_df(spark, ["uuid", "tool", "q"], [("u", "common", "4"), ("v", "common", "4"), ("w", "common", "4")])
+    log = spark.createDataFrame(
+        [("u", "q", " 007\t", 1), ("v", "q", "1.50", 2), ("w", "q", "٥", 3), ("u", "tool", "x", 4)],
+        "uuid string, variable string, new_value string, seq long",
+    )
+    out = {r.uuid: (r.tool, r.q) for r in logs.apply_corrections(df, log).collect()}
+    assert out == {"u": ("common", "007"), "v": ("common", "1.50"), "w": ("common", "٥")}
+
+
+def test_audit_names_what_each_entry_did(spark):
+    households = text_df(spark, ["uuid", "tool", "q"], [("u", "common", "1"), ("u", "common", "2")])
+    informants = text_df(spark, ["uuid", "r"], [("v", "1")])
+    log = spark.createDataFrame(
+        [
+            (1, "u", "q", "5"), (2, "u", "q", " "), (3, "u", "r", "5"), (4, "v", "r", "5"),
+            (5, "x", "q", "5"), (6, None, "q", "5"), (7, "u", None, "5"), (8, "u", "tool", "5"),
+        ],
+        "seq long, uuid string, variable string, new_value string",
+    )
+    out = {r.seq: (r.n_rows, r.outcome) for r in logs.audit_corrections(log, [households, informants]).collect()}
+    assert out == {
+        1: (2, "overruled"), 2: (2, "erased"), 3: (0, "unknown_variable"), 4: (1, "corrected"),
+        5: (0, "unknown_interview"), 6: (0, "unknown_interview"), 7: (0, "unknown_variable"),
+        8: (0, "unknown_variable"),
+    }
+
+
+def test_typed_numbers(spark):
+    from siftwell.functions.numbers import typed_number
+
+    cases = {
+        "4.0": 4.0, "05": 5.0, " 5 ": 5.0, "۱٢": 12.0, "-1": -1.0, "+2": 2.0, "": None, "NA": None, "NaN": None,
+        "3 or 4": None, "1e3": None, "1,000": None, "1 2": None, "1.": None, ".5": None, "5d": None,
+    }
+    df = text_df(spark, ["x"], [(c,) for c in cases])
+    assert {r.x: r.n for r in df.select("x", typed_number(df.x).alias("n")).collect()} == cases
+
+
+def test_pivot_takes_a_repeated_request_once(spark):
+    row = ("d", "share", "yes", None, 0.5)
+    df = spark.createDataFrame(
+        [row, row, ("d", "share_yes", None, None, 7.0)],
+        "independent_var_value string, dependent_var string, dependent_var_value string, "
+        "repeat_var_value string, numbers double",
+    )
+    out = analysis.pivot_indicators(df)
+    assert len(out.columns) == 3
+    assert sorted(out.first()[1:]) == [0.5, 7.0]
+
+
+def test_refreshed_indicators_follow_the_answer(spark):
+    df = text_df(spark, ["q", "q.a", "q.old"], [("a b", "0", "1"), ("old", "1", None), (" ", "1", "1"), (None, "1", "1")])
+    out = forms.expand_choices(df, [("q", ["a", "b"])], refresh=True)
+    assert out.columns == ["q", "q.b", "q.a", "q.old"]
+    assert [tuple(r)[1:] for r in out.collect()] == [(1, 1, 0), (0, 0, 1), (None,) * 3, (None,) * 3]
+
+
+def test_headers_get_labels_unless_their_name_has_parentheses():
+    labels = {"q": "Water (litres)", "r(1)": "Other", "s": None}
+    names = forms.header_labels(["q", "q.a", "r(1)", "s"], labels, {("q", "a"): "Yes"})
+    assert names == ["Water (litres)", "Water (litres).Yes", "r(1)", "s"]
+
+
+def test_district_child_step_uses_the_typed_code_of_a_known_district(spark):
+    gazetteer = text_df(
+        spark,
+        ["admin3Pcode", "admin3Name_ar", "admin3Name_en", "admin2Pcode", "admin2Name_ar", "admin2Name_en"],
+        [("YE110101", "ا", "A", "YE1101", "ب", "B")],
+    )
+    df = text_df(
+        spark,
+        ["uuid", "g_governorate", "g_district", "g_sub_district"],
+        [("known", "YE11", None, "YE110199"), ("unknown", "YE11", None, "YE119999"), ("blank", None, "", None)],
+    ).withColumn("id", F.lit(1).cast("long"))
+    resolved = geo.resolve_places(df, gazetteer, None)
+    assert {r.uuid: (r.district_code, r.district_step) for r in resolved.collect()} == {
+        "known": ("YE1101", "child"), "unknown": (None, None), "blank": (None, None),
+    }
+    listed = geo.district_worklist(resolved, gazetteer).collect()
+    assert {r.uuid: r.candidates for r in listed} == {"unknown": ["YE1101"], "blank": []}

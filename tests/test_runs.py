@@ -112,3 +112,32 @@ def test_row_ids_do_not_depend_on_file_splits(spark, small, scratch):
         spark.conf.unset(setting)
     assert [r.id for r in first] == list(range(1, inputs.consolidate_households(spark, small).count() + 1))
     assert first == again
+
+
+def test_feeds_hold_the_corrected_rows_without_names(spark, small, scratch):
+    from siftwell.functions.columns import col
+    from siftwell.plans import publish
+
+    extract = publish.publish_household_feeds(spark, small, scratch)
+    assert extract.count() == jobs.correct_submissions(spark, small).count()
+    assert not [c for c in extract.columns if c.startswith("g_enum")]
+    wrong = col("adapt_lack.none") != F.array_contains(F.split("adapt_lack", r"\s+"), "none").cast("double")
+    assert extract.filter(wrong).count() == 0
+    feeds = spark.read.parquet(f"{scratch}/feeds")
+    assert feeds.groupBy("tool").count().count() == 2 and feeds.count() == extract.count()
+
+
+def test_agency_files_are_in_order(spark, scratch):
+    from siftwell.sources.ingest import LOG_COLUMNS
+
+    rows = spark.range(2000).select(
+        *[F.format_string("%05d", F.pmod(F.xxhash64("id"), F.lit(1000))).alias(c) for c in LOG_COLUMNS if c not in ("agency", "new_value")],
+        F.when(F.col("id") % 3 > 0, F.concat(F.lit("a"), F.col("id") % 3)).alias("agency"),
+        F.lit("").alias("new_value"),
+    )
+    sinks.write_logs(rows, scratch)
+    back = spark.read.parquet(f"{scratch}/agency").select("_metadata.file_path", "_metadata.row_index", "check_id")
+    files: dict[str, list] = {}
+    for r in back.collect():
+        files.setdefault(r.file_path, []).append((r.row_index, r.check_id))
+    assert all([c for _, c in sorted(f)] == sorted(c for _, c in f) for f in files.values())
