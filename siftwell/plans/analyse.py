@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.functions.columns import col
-from siftwell.functions.numbers import normalise_digits
+from siftwell.functions.numbers import ascii_digits
 from siftwell.operators import analysis, display, geo
 from siftwell.plans import inputs
 from siftwell.plans.correct import correct, correct_households
@@ -29,7 +29,7 @@ def analyse(cleaned: DataFrame, plan: DataFrame, plan_name: str, gazetteer: Data
     # Counts can be typed in any digit script.
     counts = {r.dependent_variable for r in rows_.filter("dependent_variable_type = 'numerical'").collect()}
     cleaned = materialise(
-        cleaned.select([(normalise_digits(col(c)) if c in counts else col(c)).alias(c) for c in cleaned.columns])
+        cleaned.select([(ascii_digits(col(c)) if c in counts else col(c)).alias(c) for c in cleaned.columns])
     )
     results = materialise(analysis.run_analysis_plan(cleaned, analysis.plan_analyses(rows_)))
     wide = analysis.pivot_indicators(analysis.scale_shares(results))
