@@ -119,6 +119,16 @@ def test_repeated_passages(spark, docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_every_passage_of_a_pair(spark):
+    header, footer = text(51, 60), text(52, 60)
+    rows = [(n, f"{header} {text(400 + n, 150)} {text(53, 30)} {text(500 + n, 150)} {footer}") for n in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [0, 1]
+    for r in found:
+        pieces = [rows[r.doc_id][1][p.start : p.end] for p in r.passages]
+        assert len(pieces) == 2 and header in pieces[0] and footer in pieces[1]
+
+
 def test_identifiers_by_rule_and_context(spark, docs, nothing):
     # Made-up phone numbers; every fifth lacks its country code.
     numbers = [f"{'+1 555 ' if n % 5 else '555-'}{100 + n}-{2000 + n}" for n in range(100)]
