@@ -129,6 +129,14 @@ def test_every_passage_of_a_pair(spark):
         assert len(pieces) == 2 and header in pieces[0] and footer in pieces[1]
 
 
+def test_edited_passage_with_few_seeds(spark):
+    words = text(54, 55).split()
+    edited = [f"new{n}" if n in (3, 9, 15, 39, 44, 49) else word for n, word in enumerate(words)]
+    rows = [(n, f"{text(600 + n)} {' '.join(part)} {text(700 + n)}") for n, part in enumerate((words, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [0, 1]
+
+
 def test_identifiers_by_rule_and_context(spark, docs, nothing):
     # Made-up phone numbers; every fifth lacks its country code.
     numbers = [f"{'+1 555 ' if n % 5 else '555-'}{100 + n}-{2000 + n}" for n in range(100)]
