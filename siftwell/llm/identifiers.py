@@ -27,11 +27,17 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# What an unknown identifier consists of: no space or mark that sets it off, some digit or at sign.
+# What an unknown identifier consists of, unless it is a number in groups: no space or mark that
+# sets it off, some digit or at sign.
 MARK = re.compile(r"[0-9@]")
 BREAK = re.compile(r"[\s\"'=:<>()\[\],;]|$")
 BREAKS = frozenset(" \t\r\n\"'=:<>()[],;")
 SHORTEST, LONGEST = 6, 64
+# Numbers can be written in groups of digits, as in (017) 555 77 13.
+GROUP = re.compile(r"\+?[0-9]+(?:[./-][0-9]+)*")
+NEXT_GROUP = re.compile(r"(?:\)?[\x20-]\(?|\)|\()[0-9]+(?:[./-][0-9]+)*(?![./-]?\w|@)")
+# No card or phone number has more; what goes on after that is another number.
+MOST_DIGITS = 19
 CONTEXT = re.compile(r"[^\W\d_]+|[:=#]")
 CONTEXT_CHARS = 48
 
@@ -75,8 +81,27 @@ def rule_spans(text: str) -> list[Span]:
     return found
 
 
+def with_groups(text: str, start: int, end: int, lowest: int, highest: int) -> tuple[int, int]:
+    """The span of a number with the groups of digits that follow, and the brackets around any group."""
+    if not GROUP.fullmatch(text, start, end):
+        return start, end
+    digits, is_open = sum(map(str.isdigit, text[start:end])), False
+    if start > lowest and text[start - 1] == "(" and text[end : end + 1] == ")":
+        start, is_open = start - 1, True
+    first_end = end
+    while group := NEXT_GROUP.match(text, end, highest):
+        digits += sum(map(str.isdigit, group[0]))
+        if digits > MOST_DIGITS or (")" in group[0]) > is_open:
+            break
+        is_open = "(" in group[0] or (is_open and ")" not in group[0])
+        end = group.end()
+    if end == first_end:
+        return start + is_open, end
+    return start, end + (is_open and end < highest and text[end] == ")")
+
+
 def unknown_spans(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Other strings with digits or at signs that could identify someone."""
+    """Other strings with digits or at signs, and numbers in groups, that could identify someone."""
     taken = sorted((start, end) for _, start, end in known)
     mark, number = MARK.search(text), 0
     while mark:
@@ -90,9 +115,9 @@ def unknown_spans(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
         start = at
         while start > lowest and at - start <= LONGEST and text[start - 1] not in BREAKS:
             start -= 1
-        end = BREAK.search(text, at).start()
-        if number < len(taken):
-            end = min(end, taken[number][0])
+        highest = taken[number][0] if number < len(taken) else len(text)
+        end = min(BREAK.search(text, at).start(), highest)
+        start, end = with_groups(text, start, end, lowest, highest)
         whole = text[start:end].rstrip(".!?-")
         if SHORTEST <= len(whole) <= LONGEST:
             yield start, start + len(whole)

@@ -149,6 +149,22 @@ def test_identifiers_by_rule_and_context(spark, docs, nothing):
     assert identifiers.find_identifiers(nothing).count() == 0
 
 
+def test_grouped_numbers_by_context(spark):
+    # Made-up phone numbers; every fifth is a national one, written in groups.
+    national = ["030 123 45 {}", "(017) 555-77{}", "030/555 12 {}", "0171 (555) 12{}"]
+    numbers = [national[n // 5 % 4].format(10 + n // 5) if n % 5 == 0 else f"+1 555 {100 + n} {2000 + n}" for n in range(100)]
+    table = spark.createDataFrame([(n, f"please call me {x}, thanks") for n, x in enumerate(numbers)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.by_context] for r in identifiers.find_identifiers(table).collect()}
+    assert all(found[n] == ([(15, 15 + len(x))] if n % 5 == 0 else []) for n, x in enumerate(numbers))
+    for written, parts in [
+        ("0301234567 0307654321", ["0301234567", "0307654321"]),
+        ("(see 030 123 45 67)", ["030 123 45 67"]),
+        ("(5551234) or 1) 555-1234", ["5551234", "555-1234"]),
+        ("555-1234 8am 030 123 (45)", ["555-1234", "030 123 (45)"]),
+    ]:
+        assert [written[s:e] for s, e in identifiers.unknown_spans(written, [])] == parts
+
+
 def test_toxicity_separates_held_out_texts(spark, docs, nothing):
     # Made-up labels: toxic texts hold an insult.
     rows = [(n, text(n, 40) + (" you idiot" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(400)]
