@@ -109,7 +109,7 @@ def measure_texts(docs: DataFrame, ranks: bytes, characters: str) -> DataFrame:
     return narrow.mapInArrow(find, from_arrow_schema(MEASURES))
 
 
-def judge_texts(measured: DataFrame, width: float = 2.5) -> DataFrame:
+def judge_texts(measured: DataFrame, width: float = 2.0) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
     A text fails the base rules with under ten words, or with over a fifth of its words in
