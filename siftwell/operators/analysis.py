@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from siftwell.functions.columns import col, col_or_null, is_missing
 from siftwell.functions.dates import survey_date
 from siftwell.functions.numbers import to_number
-from siftwell.operators.sizing import checked_side
 
 # Two-sided 95% normal quantile.
 Z95 = 1.959964
@@ -325,6 +324,6 @@ def district_report(wide: DataFrame, names: DataFrame, profile: DataFrame, by: s
     """District names and profile first, then the indicator columns."""
     meta = names.withColumnRenamed("admin2Pcode", "district")
     prof = profile.withColumnRenamed(by, "district")
-    out = wide.join(checked_side(meta), on="district", how="left").join(prof, on="district", how="left")
+    out = wide.join(meta, on="district", how="left").join(prof, on="district", how="left")
     front = ["district"] + [c for c in meta.columns if c != "district"] + [c for c in prof.columns if c != "district"]
     return out.select(*[col(c) for c in front], *[col(c) for c in wide.columns if c != "district"])

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col, is_blank, is_empty
 from siftwell.operators.harmonise import CHOICE_SEP, recode_tokens
-from siftwell.operators.sizing import checked_side
 
 PLACE_QUESTIONS = ("g_governorate", "g_district", "g_sub_district")
 # Labels that mark the "other" choice of a list, in English and Arabic.
@@ -78,7 +77,7 @@ def merge_forms(
             lists = q.filter((F.col("form") == form) & (F.col("name") == question)).select(
                 F.trim(F.expr("substr(type, instr(type, ' ') + 1)")).alias("__list")
             )
-            c = c.join(checked_side(lists.withColumn("__hit", F.lit(True))), c["list_name"] == F.col("__list"), "left")
+            c = c.join(lists.withColumn("__hit", F.lit(True)), c["list_name"] == F.col("__list"), "left")
             hit = (F.col("form") == form) & F.col("__hit").isNotNull()
             c = c.withColumn("name", F.when(hit, recode_tokens(F.col("name"), mapping)).otherwise(F.col("name"))).drop("__list", "__hit")
     merged_c = _first_per_name(c, ["list_name", "name"], forms).select(
@@ -175,7 +174,7 @@ def translate_choices(df: DataFrame, choices: DataFrame, column: str, list_name:
     else:
         lookup = lookup.select(F.col(label).alias("__from"), F.col("name").alias("__to"))
     lookup = lookup.dropDuplicates(["__from"])
-    joined = df.join(checked_side(lookup), col(column) == F.col("__from"), "left")
+    joined = df.join(lookup, col(column) == F.col("__from"), "left")
     suffix = "_label" if to_label else "_code"
     return joined.withColumn(column + suffix, F.col("__to")).drop("__from", "__to")
 

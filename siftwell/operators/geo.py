@@ -1,9 +1,9 @@
 """Resolving typed place names to gazetteer codes.
 
-The gazetteer has one row per sub-district and a fixed size, so its lookups
-are broadcast (after a size check) and the submission rows are never shuffled
-by place: one sub-district can hold a large share of the rows. Name matching
-runs once per distinct (governorate, value) pair and is joined back.
+The gazetteer has one row per sub-district. Spark broadcasts its lookups while they are
+small by its own measure, and else shuffles and splits skewed places: one sub-district can
+hold a large share of the rows. Name matching runs once per distinct (governorate, value)
+pair and is joined back.
 
 "Starts with the governorate" is an equi-join: every gazetteer code is
 expanded into all its prefixes, and the prefix equals the row's governorate.
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import col, col_or_null, is_missing
 from siftwell.operators.logs import entry, log_rows
 from siftwell.operators.rows import first_per_key
-from siftwell.operators.sizing import checked_side, join_checked
 from siftwell.session import keep_small
 
 INVALID_CODE_ISSUE = "This is no place code of the gazetteer."
@@ -54,7 +53,7 @@ def code_set(gazetteer: DataFrame, level: str) -> DataFrame:
 def is_known(df: DataFrame, column: str, gazetteer: DataFrame, level: str, name: str) -> DataFrame:
     """Add boolean ``name``: the value is exactly a code of the level."""
     codes = code_set(gazetteer, level).withColumn("__hit", F.lit(True))
-    joined = join_checked(df, codes, col(column) == F.col("__code"), "left")
+    joined = df.join(codes, col(column) == F.col("__code"), "left")
     return joined.withColumn(name, F.coalesce(F.col("__hit"), F.lit(False))).drop("__code", "__hit")
 
 
@@ -84,6 +83,8 @@ def resolve_from_child(df: DataFrame, sub: str = "g_sub_district", gov: str = "g
 # every later step reads them rather than recomputing the submissions.
 
 PAIR_KEYS = ["__gov", "__value"]
+# Letters of a name that its index holds.
+FRAGMENT = 4
 
 
 def value_pairs(df: DataFrame, value: str, gov: str, gazetteer: DataFrame, level: str) -> DataFrame:
@@ -93,7 +94,7 @@ def value_pairs(df: DataFrame, value: str, gov: str, gazetteer: DataFrame, level
         F.col("__gov").isNotNull() & F.col("__value").isNotNull()
     ).distinct()
     codes = code_set(gazetteer, level)
-    return join_checked(pairs, codes, F.col("__value") == F.col("__code"), "left_anti")
+    return pairs.join(codes, F.col("__value") == F.col("__code"), "left_anti")
 
 
 def name_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFrame:
@@ -104,7 +105,7 @@ def name_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFram
     for lang in ("ar", "en"):
         hits = names.select(F.col("prefix").alias("__gov"), F.col(f"name_{lang}").alias("__value"), "code")
         found[lang] = (
-            join_checked(pairs, hits, PAIR_KEYS, "inner")
+            pairs.join(hits, PAIR_KEYS, "inner")
             .groupBy(*PAIR_KEYS)
             .agg(F.count_distinct("code").alias("n"), F.min("code").alias("code"))
             .select(*PAIR_KEYS, F.when(F.col("n") == 1, F.col("code")).alias(f"code_{lang}"))
@@ -115,14 +116,27 @@ def name_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFram
     return out.select(*PAIR_KEYS, code.alias("code"), by.alias("matched_by"))
 
 
+def name_candidates(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFrame:
+    """Arabic names whose first letters occur somewhere in the value of a pair.
+
+    Names are indexed by governorate and their first ``FRAGMENT`` letters, and every value is
+    cut into fragments of up to that length. An equal join on both gives the few names that can
+    lie in the value, however many its governorate has.
+    """
+    names = with_prefixes(level_table(gazetteer, level)).filter(F.col("name_ar") != "").select(
+        F.col("prefix").alias("__gov"), F.left("name_ar", F.lit(FRAGMENT)).alias("__fragment"), "code", "name_ar"
+    )
+    starts = F.sequence(F.lit(1), F.length("__value"))
+    cut = F.flatten(F.transform(starts, lambda at: F.array(*[F.substring(F.col("__value"), at, F.lit(n)) for n in range(1, FRAGMENT + 1)])))
+    fragments = pairs.filter(F.length("__value") > 0).select(*PAIR_KEYS, F.explode(F.array_distinct(cut)).alias("__fragment"))
+    return fragments.join(names, ["__gov", "__fragment"]).drop("__fragment")
+
+
 def substring_matches(pairs: DataFrame, gazetteer: DataFrame, level: str) -> DataFrame:
     """Per pair: the code whose Arabic name occurs inside the value; the
     longest name wins and a tie between codes gives null (``code``,
     ``matched_name``). Pairs without a candidate are absent."""
-    names = with_prefixes(level_table(gazetteer, level)).filter(
-        F.col("name_ar").isNotNull() & (F.col("name_ar") != "")
-    ).select(F.col("prefix").alias("__gov"), "code", "name_ar")
-    cand = join_checked(pairs, names, "__gov", "inner").filter(F.instr("__value", F.col("name_ar")) > 0)
+    cand = name_candidates(pairs, gazetteer, level).filter(F.instr("__value", F.col("name_ar")) > 0)
     per_len = cand.groupBy(*PAIR_KEYS, F.length("name_ar").alias("len")).agg(
         F.count_distinct("code").alias("n"), F.min("code").alias("code"), F.min("name_ar").alias("name")
     )
@@ -145,9 +159,9 @@ def resolve_pairs(df: DataFrame, gazetteer: DataFrame, level: str, value: str, g
 
 
 def attach_pairs(df: DataFrame, table: DataFrame, value: str, gov: str) -> DataFrame:
-    """Join a pair table back to the rows; size-checked broadcast of the table."""
+    """Join a pair table back to the rows."""
     cond = (col(gov) == F.col("__gov")) & (col(value) == F.col("__value"))
-    return join_checked(df, table, cond, "left").drop(*PAIR_KEYS)
+    return df.join(table, cond, "left").drop(*PAIR_KEYS)
 
 
 def _with_resolution(df: DataFrame, gazetteer: DataFrame, level: str, value: str, gov: str) -> DataFrame:
@@ -181,7 +195,7 @@ def manual_answers(followup: DataFrame, gazetteer: DataFrame, level: str = "admi
     answer = F.upper(F.trim(F.col(column)))
     rows = followup.filter(F.col("level") == level).select("uuid", answer.alias("manual_code"), "followup_file", "followup_row")
     rows = rows.filter(F.col("manual_code").isNotNull() & (F.col("manual_code") != ""))
-    rows = join_checked(rows, code_set(gazetteer, level), F.col("manual_code") == F.col("__code"), "left_semi")
+    rows = rows.join(code_set(gazetteer, level), F.col("manual_code") == F.col("__code"), "left_semi")
     return rows.groupBy("uuid").agg(F.max_by("manual_code", F.struct("followup_file", "followup_row")).alias("manual_code"))
 
 
@@ -227,9 +241,18 @@ def merge_manual_matches(df: DataFrame, gazetteer: DataFrame, followup: DataFram
     return out.withColumnRenamed("__resolved", "code").withColumn("source", source).drop("__step")
 
 
+# What the cascade and its log read of an interview.
+PLACE_COLUMNS = (
+    "id", "uuid", "g_enum_agency", "g_enum_name", "g_enum_last_name", "g_governorate", "g_district", "g_sub_district",
+)
+
+
 def resolve_places(df: DataFrame, gazetteer: DataFrame, followup: DataFrame | None) -> DataFrame:
     """Sub-district then district cascade; adds codes and the step that found them.
 
+    Pass the ``PLACE_COLUMNS`` of the interviews alone, and join the codes back by ``id``: the
+    cascade joins its rows many times.
+
     The district's child step takes the first six characters of the resolved
     sub-district code, or of the typed one when none was found, if it lies in the
     row's governorate and they are a gazetteer district.
@@ -259,13 +282,14 @@ def place_log(resolved: DataFrame) -> DataFrame:
     return log_rows(resolved, F.filter(F.array(*parts), lambda x: x.isNotNull()))
 
 
-def patch_places(resolved: DataFrame, columns: list[str]) -> DataFrame:
-    """Submissions with resolved codes written into the place columns."""
+def patch_places(df: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Submissions with their resolved codes written into the place columns."""
     fix = {
         "g_sub_district": F.coalesce(F.col("sub_district_code"), col("g_sub_district")),
         "g_district": F.coalesce(F.col("district_code"), col("g_district")),
     }
-    return resolved.select([fix[c].alias(c) if c in fix else col(c) for c in columns])
+    codes = resolved.select("id", "sub_district_code", "district_code")
+    return df.join(codes, "id", "left").select([fix[c].alias(c) if c in fix else col(c) for c in df.columns])
 
 
 def district_worklist(resolved: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -275,7 +299,7 @@ def district_worklist(resolved: DataFrame, gazetteer: DataFrame) -> DataFrame:
     codes = gazetteer.groupBy(F.substring("admin2Pcode", 1, GOVERNORATE_WIDTH).alias("__gov")).agg(
         F.sort_array(F.collect_set("admin2Pcode")).alias("candidates")
     )
-    joined = join_checked(rows, codes, col("g_governorate") == F.col("__gov"), "left")
+    joined = rows.join(codes, col("g_governorate") == F.col("__gov"), "left")
     return joined.select(
         "id", "uuid", "g_governorate", "g_district", "g_sub_district",
         F.coalesce(F.col("candidates"), F.array().cast("array<string>")).alias("candidates"),
@@ -293,7 +317,7 @@ def worklist_from(resolved: DataFrame, gazetteer: DataFrame, code: str = "__reso
     """Rows whose sub-district ``code`` is null, with the candidate codes of
     their governorate and a blank final-code column for the reviewer."""
     rows = resolved.filter(F.col(code).isNull())
-    joined = rows.join(checked_side(governorate_candidates(gazetteer)), col("g_governorate") == F.col("__gov"), "left")
+    joined = rows.join(governorate_candidates(gazetteer), col("g_governorate") == F.col("__gov"), "left")
     return joined.select(
         "id", "uuid", "g_governorate", "g_sub_district",
         F.coalesce(F.col("candidates"), F.array().cast("array<string>")).alias("candidates"),
@@ -333,7 +357,7 @@ def district_names(gazetteer: DataFrame) -> DataFrame:
 def enrich_admin_names(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add bilingual governorate and district names; place columns first."""
     names = district_names(gazetteer).withColumnRenamed("admin2Pcode", "__code")
-    joined = join_checked(df, names, col("g_district") == F.col("__code"), "left").drop("__code")
+    joined = df.join(names, col("g_district") == F.col("__code"), "left").drop("__code")
     front = ["id", "g_governorate", "g_district", "admin1Name_en", "admin1Name_ar", "admin2Name_en", "admin2Name_ar"]
     front = [c for c in front if c in joined.columns]
     return joined.select(*[col(c) for c in front], *[col(c) for c in df.columns if c not in front])
@@ -343,7 +367,7 @@ def add_place_names(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add bilingual names for the sub-district code and the areas around it; places come first."""
     names = {f"admin{n}": [f"admin{n}Name_en", f"admin{n}Name_ar"] for n in (1, 2, 3)}
     areas = gazetteer.select(F.col("admin3Pcode").alias("__code"), *sum(names.values(), []))
-    joined = join_checked(df, areas, col("g_sub_district") == F.col("__code"), "left")
+    joined = df.join(areas, col("g_sub_district") == F.col("__code"), "left")
     front = ["g_governorate", *names["admin1"], "g_district", *names["admin2"], "g_sub_district", *names["admin3"]]
     return joined.select(*[col(c) for c in front], *[col(c) for c in df.columns if c not in front])
 

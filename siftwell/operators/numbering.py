@@ -18,21 +18,26 @@ from siftwell.session import materialise
 def number_by_range(
     df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
-    """Number rows 1..n in the order given by ``order`` (any column types).
+    """Number rows 1..n by the columns ``order``, ascending with nulls first.
 
     Rows are range-partitioned on the order plus their scan position, so even
     a group of identical rows holding a large share of the table is spread
     over several partitions. Each row takes its place inside its sorted
     partition; the placed table is written once so both uses below agree, and
-    per-partition counts (one row per partition) give the offsets.
+    per-partition counts (one row per partition) give the offsets. Ids therefore
+    stay with their rows, also when files are split in another way later, for
+    example after executors were lost. Leave out columns that nobody needs first:
+    all others are written.
     """
-    keys = list(order) + [F.col("__pos")]
-    staged = df.withColumn("__pos", F.monotonically_increasing_id())
+    # Keys become columns: a sort would compute expressions again for every comparison.
+    names = [f"__key{at}" for at in range(len(order))]
+    staged = df.select("*", *[key.alias(name) for key, name in zip(order, names)], F.monotonically_increasing_id().alias("__pos"))
+    keys = [F.col(name).asc_nulls_first() for name in (*names, "__pos")]
     # Without an explicit count, adaptive execution may merge adjacent range
     # partitions of a small table; merged partitions keep the global order.
     ranged = staged.repartitionByRange(partitions, *keys) if partitions else staged.repartitionByRange(*keys)
     ranged = ranged.sortWithinPartitions(*keys)
-    placed = ranged.select(
+    placed = ranged.drop(*names, "__pos").select(
         "*",
         F.spark_partition_id().alias("__pid"),
         # Within one partition this id counts up from pid << 33 in row order.
@@ -50,23 +55,7 @@ def number_by_range(
     out = placed.join(F.broadcast(offsets), on="__pid").withColumn(
         name, F.col("__offset") + F.col("__local") + F.lit(1)
     )
-    return out.drop("__pid", "__mono", "__local", "__offset", "__pos")
-
-
-def number_file_rows(df: DataFrame, keys: list[Column], name: str = "id", partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n by ``keys`` (ascending, nulls first).
-
-    The rows are written once together with their scan position, which breaks ties
-    and joins the ids back. A position that is computed again would differ whenever
-    the files are split in another way, for example after executors were lost.
-    Later steps still read just the columns they need from the written rows.
-    """
-    staged = materialise(df.withColumn("__tie", F.monotonically_increasing_id()))
-    names = [f"__o{i}" for i in range(len(keys))]
-    narrow = staged.select(*[k.alias(n) for k, n in zip(keys, names)], "__tie")
-    order = [F.col(n).asc_nulls_first() for n in names] + [F.col("__tie").asc()]
-    ids = number_by_range(narrow, order, name=name, partitions=partitions).select("__tie", name)
-    return staged.join(ids, on="__tie", how="inner").drop("__tie")
+    return out.drop("__pid", "__mono", "__local", "__offset")
 
 
 def first_columns(df: DataFrame, names: list[str]) -> DataFrame:

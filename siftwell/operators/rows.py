@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col
-from siftwell.operators.numbering import first_columns, number_file_rows
+from siftwell.operators.numbering import first_columns, number_by_range
 
 DELETION_ISSUE = "Duplicate survey"
 
@@ -28,11 +28,10 @@ DELETION_LOG = [
 def assign_row_id(df: DataFrame, tool_order: list[str] | None = None, key: str = "index") -> DataFrame:
     """Number consolidated rows 1..n: tools in ``tool_order``, then by ``key``.
 
-    ``key`` is the export row number read as an integer; rows sharing it are
-    ordered by uuid, and exact copies take their ids in any order. ``df`` is
-    the consolidated exports as read from files. The order keys are
-    range-partitioned, so the numbering runs in parallel and does not depend
-    on how the input is partitioned.
+    ``key`` is the export row number: digits are ordered as a number of any length, and
+    whatever is not all digits comes last. Rows sharing it are ordered by uuid, then by its
+    text, and exact copies take their ids in any order. The numbering runs in parallel and
+    does not depend on how the input is partitioned.
     """
     order = tool_order or ["cholera", "common"]
     rank = None
@@ -40,7 +39,10 @@ def assign_row_id(df: DataFrame, tool_order: list[str] | None = None, key: str =
         cond = F.col("tool") == tool
         rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
     rank = rank.otherwise(F.lit(len(order)))
-    numbered = number_file_rows(df, [rank, col(key).try_cast("long"), F.col("uuid")], name="id")
+    # Without leading zeros, the longer of two numbers is the greater one.
+    digits = F.when(col(key).rlike(r"^[0-9]+$"), F.regexp_replace(col(key), "^0+", ""))
+    keys = [rank, digits.isNull(), F.length(digits), digits, F.col("uuid"), col(key)]
+    numbered = number_by_range(df, keys, name="id")
     return first_columns(numbered, ["id", "uuid"])
 
 
@@ -118,6 +120,22 @@ def deduplicate(df: DataFrame, key: str = "uuid", order: str = "end") -> tuple[D
     return split_marked(mark_latest(df, key, order))
 
 
+def drop_deleted(df: DataFrame, deletions: DataFrame, key: str = "uuid") -> DataFrame:
+    """``df`` without the rows that a saved deletion log removed.
+
+    Ids number the rows of certain exports. A ``ValueError`` is raised if an id of the log
+    belongs to another interview here, or if a repeated interview is left: the exports have
+    changed since, and the log must be made again.
+    """
+    gone = deletions.select("id", col(key).alias("__gone"))
+    rows = df.select("id", col(key).alias("__key")).join(gone, "id", "full")
+    stray = rows.filter(F.col("__gone").isNotNull() & ~F.col("__gone").eqNullSafe(F.col("__key")))
+    repeated = rows.filter(F.col("__gone").isNull()).groupBy("__key").count().filter("count > 1")
+    if not stray.select("id").union(repeated.select("count")).isEmpty():
+        raise ValueError("the deletion log was made for other exports")
+    return df.join(gone, "id", "left_anti")
+
+
 def delete_rows(df: DataFrame, ids: DataFrame, key: str = "uuid") -> tuple[DataFrame, DataFrame]:
     """Remove rows by id and log them as duplicates.
 

@@ -16,9 +16,14 @@ from siftwell.session import materialise
 from siftwell.sources import ingest, sinks, tables
 
 
-def correct(subs: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
-    """Cleaned submissions from numbered rows and stacked reviewed logs."""
-    return correct_latest(rows.deduplicate(subs)[0], reviewed, on_blank)
+def correct(subs: DataFrame, reviewed: DataFrame, on_blank: str = "null", deletions: DataFrame | None = None) -> DataFrame:
+    """Cleaned submissions from numbered rows and stacked reviewed logs.
+
+    Repeated interviews are those of ``deletions``, the log that an earlier run saved, or are
+    found anew without it.
+    """
+    kept = rows.deduplicate(subs)[0] if deletions is None else rows.drop_deleted(subs, deletions)
+    return correct_latest(kept, reviewed, on_blank)
 
 
 def correct_latest(kept: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
@@ -28,19 +33,13 @@ def correct_latest(kept: DataFrame, reviewed: DataFrame, on_blank: str = "null")
     return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
 
 
-def correct_households(spark: SparkSession, folder: str) -> DataFrame:
-    return correct(inputs.households(spark, folder), tables.read_feedback(spark, folder))
+def correct_households(spark: SparkSession, folder: str, deletions: DataFrame | None = None) -> DataFrame:
+    return correct(inputs.households(spark, folder), tables.read_feedback(spark, folder), deletions=deletions)
 
 
-def correct_key_informants(spark: SparkSession, folder: str, out_dir: str, run_date: str) -> DataFrame:
-    """Write the cleaned key informant table by run date and tool, and the deletion log."""
+def correct_key_informants(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the cleaned key informant table by tool, and the deletion log."""
     kept, deletions = rows.split_marked(materialise(rows.mark_latest(inputs.key_informants(spark, folder))))
     deletions.write.parquet(f"{out_dir}/deletion_log")
-    cleaned = materialise(correct_latest(kept, tables.read_feedback(spark, folder)))
-    sinks.write_datasets(cleaned, f"{out_dir}/cleaned", run_date)
-    return cleaned
-
-
-def publish_cleaned(spark: SparkSession, folder: str, out_dir: str, run_date: str) -> DataFrame:
-    """Write the cleaned household table by run date and tool."""
-    return sinks.write_datasets(correct_households(spark, folder), out_dir, run_date)
+    sinks.write_parts(correct_latest(kept, tables.read_feedback(spark, folder)), f"{out_dir}/cleaned")
+    return sinks.read_parts(spark, f"{out_dir}/cleaned")

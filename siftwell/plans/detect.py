@@ -42,7 +42,7 @@ def detect(
     # the marked table once; kept rows and the deletion log both read it.
     kept, deletions = rows.split_marked(materialise(rows.mark_latest(subs)))
     mark = kept_mark()
-    resolved = materialise(geo.resolve_places(kept, gazetteer, followup))
+    resolved = materialise(geo.resolve_places(kept.select(*geo.PLACE_COLUMNS), gazetteer, followup))
     # The resolved rows are written, so the pair tables of the cascade are no longer read.
     release_kept(mark)
     place_entries = geo.place_log(resolved)

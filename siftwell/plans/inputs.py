@@ -6,8 +6,11 @@ each questionnaire, harmonise their headers and answers, and number the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.functions.columns import col
 from siftwell.operators.harmonise import (
     ADAPT_LACK_RECODES,
     HOUSEHOLD_PREFIXES,
@@ -39,14 +42,23 @@ def consolidate_key_informants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def households(spark: SparkSession, folder: str) -> DataFrame:
-    """H: consolidated household rows with ``id`` 1..n."""
-    return assign_row_id(consolidate_households(spark, folder), VARIANT_ORDER)
+def number(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """``df`` with ``id`` 1..n; with ``columns``, the id and those columns alone."""
+    if columns is None:
+        return assign_row_id(df, VARIANT_ORDER)
+    # Numbering writes its rows: leave out what is not asked for before, not after.
+    needed = dict.fromkeys(["uuid", "tool", "index", *columns])
+    return assign_row_id(df.select(*map(col, needed)), VARIANT_ORDER).select("id", *map(col, columns))
+
+
+def households(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """H: consolidated household rows with ``id`` 1..n, all columns or some."""
+    return number(consolidate_households(spark, folder), columns)
 
 
-def key_informants(spark: SparkSession, folder: str) -> DataFrame:
-    """K: consolidated key informant rows with ``id`` 1..n."""
-    return assign_row_id(consolidate_key_informants(spark, folder), VARIANT_ORDER)
+def key_informants(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """K: consolidated key informant rows with ``id`` 1..n, all columns or some."""
+    return number(consolidate_key_informants(spark, folder), columns)
 
 
 def household_forms(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,14 @@
 """One job per operator over a folder of round tables: ``job(spark, folder)``.
 
 Each job reads the tables it needs, runs its operator on them and returns the
-result as a DataFrame. Jobs that must leave files behind write them under a
-fresh folder from :func:`siftwell.session.output_dir`.
+result as a DataFrame. Jobs that leave files behind replace their output of the same
+run date (see :mod:`siftwell.sources.outputs`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,31 +21,42 @@ from siftwell.plans import detect as detect_plan
 from siftwell.plans import inputs
 from siftwell.plans import publish as publish_plan
 from siftwell.session import kept_mark, materialise, output_dir, release_kept
-from siftwell.sources import ingest, sinks, tables
+from siftwell.sources import ingest, outputs, sinks, tables
+from siftwell.sources.outputs import Result
+
+RUN_DATE = "2026-07-01"
+
+
+def dated(spark: SparkSession, job: str, write: Callable[[str], Result], run_date: str = RUN_DATE) -> Result:
+    """Run ``write`` on a new folder, and make that the output of ``job`` for ``run_date``."""
+    return outputs.replace_output(spark, output_dir(spark, job), run_date, write)
+
 
-LOG_RUN_DATE = "2026-07-01"
+def saved(spark: SparkSession, job: str, name: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The table ``name`` of what ``job`` last wrote for ``run_date``."""
+    return spark.read.parquet(f"{outputs.current_output(spark, output_dir(spark, job), run_date)}/{name}")
 
 
 # Whole runs -----------------------------------------------------------------
 
 def detect_household_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return detect_plan.detect_households(spark, folder, output_dir(spark, "detect_household_issues"))
+    return dated(spark, "detect_household_issues", lambda out: detect_plan.detect_households(spark, folder, out))
 
 
 def detect_key_informant_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return detect_plan.detect_key_informants(spark, folder, output_dir(spark, "detect_key_informant_issues"))
+    return dated(spark, "detect_key_informant_issues", lambda out: detect_plan.detect_key_informants(spark, folder, out))
 
 
 def analyse_households(spark: SparkSession, folder: str) -> DataFrame:
-    return analyse_plan.analyse_households(spark, folder, output_dir(spark, "analyse_households"))
+    return dated(spark, "analyse_households", lambda out: analyse_plan.analyse_households(spark, folder, out))
 
 
 def analyse_key_informants(spark: SparkSession, folder: str) -> DataFrame:
-    return analyse_plan.analyse_key_informants(spark, folder, output_dir(spark, "analyse_key_informants"))
+    return dated(spark, "analyse_key_informants", lambda out: analyse_plan.analyse_key_informants(spark, folder, out))
 
 
 def publish_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_plan.publish(spark, folder, output_dir(spark, "publish_extracts"))
+    return dated(spark, "publish_extracts", lambda out: publish_plan.publish(spark, folder, out))
 
 
 # Sources and sinks ----------------------------------------------------------
@@ -51,7 +64,7 @@ def publish_extracts(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     names = list(tables.HOUSEHOLD_EXPORTS.values()) + list(tables.KEY_INFORMANT_EXPORTS.values())
     exports = {n: tables.read_table(spark, folder, n) for n in names}
-    paths = ingest.land_exports(exports, output_dir(spark, "ingest_exports"))
+    paths = dated(spark, "ingest_exports", lambda out: ingest.land_exports(exports, out))
     parts = [ingest.export_summary(spark.read.parquet(p)) for p in paths.values()]
     out = parts[0]
     for p in parts[1:]:
@@ -70,11 +83,11 @@ def collect_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_logs(spark: SparkSession, folder: str) -> DataFrame:
     entries = detect_plan.detect_households(spark, folder)
-    return sinks.write_logs(entries, output_dir(spark, "write_logs"))
+    return dated(spark, "write_logs", lambda out: sinks.write_logs(entries, out))
 
 
 def write_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    return correct_plan.publish_cleaned(spark, folder, output_dir(spark, "write_datasets"), LOG_RUN_DATE)
+    return correct_plan.publish_cleaned(spark, folder, output_dir(spark, "write_datasets"), RUN_DATE)
 
 
 # Harmonisation --------------------------------------------------------------
@@ -130,26 +143,30 @@ def consolidate_key_informants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_row_id(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.households(spark, folder).select("id", "uuid", "tool", "index")
+    return inputs.households(spark, folder, ["uuid", "tool", "index"])
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    flagged = materialise(rows.flag_duplicates(inputs.households(spark, folder).select("id", "uuid")))
+    flagged = materialise(rows.flag_duplicates(inputs.households(spark, folder, ["uuid"])))
     counts = flagged.agg(F.count_if("duplicate").alias("n_flagged"), F.count("*").alias("n_rows"))
-    counts.write.parquet(f"{output_dir(spark, 'flag_duplicates')}/summary")
+    dated(spark, "flag_duplicates", lambda out: counts.write.parquet(f"{out}/summary"))
     return flagged.select("id", "uuid", "n", "duplicate")
 
 
 def keep_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return rows.latest_per_key(inputs.households(spark, folder).select("id", "uuid", "end")).select("id", "uuid", "end")
+    return rows.latest_per_key(inputs.households(spark, folder, ["uuid", "end"])).select("id", "uuid", "end")
 
 
 def deduplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the latest row of each interview; returns the log of the others, for the correction run."""
     kept, deletions = rows.deduplicate(inputs.households(spark, folder))
-    out = output_dir(spark, "deduplicate_submissions")
-    kept.write.parquet(f"{out}/kept")
-    deletions.write.parquet(f"{out}/deletion_log")
-    return spark.read.parquet(f"{out}/deletion_log")
+
+    def write(out: str) -> DataFrame:
+        kept.write.parquet(f"{out}/kept")
+        deletions.write.parquet(f"{out}/deletion_log")
+        return spark.read.parquet(f"{out}/deletion_log")
+
+    return dated(spark, "deduplicate_submissions", write)
 
 
 def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,75 +177,77 @@ def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 # Places ---------------------------------------------------------------------
 
-def _households_and_gazetteer(spark, folder):
-    return inputs.households(spark, folder), tables.read_gazetteer(spark, folder)
+def _places_and_gazetteer(spark, folder, *columns):
+    return inputs.households(spark, folder, ["uuid", *columns]), tables.read_gazetteer(spark, folder)
 
 
 def flag_invalid_codes(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    return geo.flag_invalid_codes(h.select("id", "uuid", "g_district", "g_sub_district"), gaz)
+    h, gaz = _places_and_gazetteer(spark, folder, "g_district", "g_sub_district")
+    return geo.flag_invalid_codes(h, gaz)
 
 
 def resolve_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    out = geo.resolve_by_name(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz)
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_sub_district")
+    out = geo.resolve_by_name(h, gaz)
     return out.select("id", "uuid", "g_sub_district", "code", "matched_by")
 
 
 def resolve_from_child(spark: SparkSession, folder: str) -> DataFrame:
-    h = inputs.households(spark, folder).select("id", "uuid", "g_governorate", "g_sub_district")
+    h = inputs.households(spark, folder, ["uuid", "g_governorate", "g_sub_district"])
     return geo.resolve_from_child(h)
 
 
 def resolve_by_substring(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    out = geo.resolve_by_substring(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz)
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_sub_district")
+    out = geo.resolve_by_substring(h, gaz)
     return out.select("id", "uuid", "g_sub_district", "code", "matched_name")
 
 
 def unmatched_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    return geo.unmatched_worklist(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz)
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_sub_district")
+    return geo.unmatched_worklist(h, gaz)
 
 
 def unmatched_districts(spark: SparkSession, folder: str) -> DataFrame:
     """Interviews whose district must be matched by hand, with candidate codes."""
-    h, gaz = _households_and_gazetteer(spark, folder)
-    h = h.select("id", "uuid", "g_governorate", "g_district", "g_sub_district")
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_district", "g_sub_district")
     return geo.district_worklist(geo.resolve_places(h, gaz, tables.read_followup(spark, folder)), gaz)
 
 
 def merge_manual_matches(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    out = geo.merge_manual_matches(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz, tables.read_followup(spark, folder))
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_sub_district")
+    out = geo.merge_manual_matches(h, gaz, tables.read_followup(spark, folder))
     return out.select("id", "uuid", "code", "source")
 
 
 def log_hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    matches = geo.merge_manual_matches(h.select("id", "uuid", "g_governorate", "g_sub_district"), gaz, tables.read_followup(spark, folder))
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_sub_district")
+    matches = geo.merge_manual_matches(h, gaz, tables.read_followup(spark, folder))
     return geo.log_hierarchy_conflicts(h, matches)
 
 
 def resolve_places(spark: SparkSession, folder: str) -> DataFrame:
-    h = materialise(inputs.households(spark, folder))
+    h = inputs.households(spark, folder)
     gaz = tables.read_gazetteer(spark, folder)
     mark = kept_mark()
-    resolved = materialise(geo.resolve_places(h, gaz, tables.read_followup(spark, folder)))
+    resolved = materialise(geo.resolve_places(h.select(*geo.PLACE_COLUMNS), gaz, tables.read_followup(spark, folder)))
     release_kept(mark)
-    out = output_dir(spark, "resolve_places")
-    resolved.select(
-        "id", "uuid", "sub_district_code", "sub_district_step", "district_code", "district_step"
-    ).write.parquet(f"{out}/resolution")
-    geo.patch_places(resolved, h.columns).write.parquet(f"{out}/patched")
-    geo.place_log(resolved).write.parquet(f"{out}/log")
-    geo.worklist_from(resolved, gaz, "sub_district_code").write.parquet(f"{out}/worklist")
-    geo.district_worklist(resolved, gaz).write.parquet(f"{out}/district_worklist")
-    return spark.read.parquet(f"{out}/resolution")
+
+    def write(out: str) -> DataFrame:
+        resolved.select(
+            "id", "uuid", "sub_district_code", "sub_district_step", "district_code", "district_step"
+        ).write.parquet(f"{out}/resolution")
+        geo.patch_places(h, resolved).write.parquet(f"{out}/patched")
+        geo.place_log(resolved).write.parquet(f"{out}/log")
+        geo.worklist_from(resolved, gaz, "sub_district_code").write.parquet(f"{out}/worklist")
+        geo.district_worklist(resolved, gaz).write.parquet(f"{out}/district_worklist")
+        return spark.read.parquet(f"{out}/resolution")
+
+    return dated(spark, "resolve_places", write)
 
 
 def derive_admin_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    h = inputs.households(spark, folder).select("id", "uuid", "g_governorate", "g_district", "g_sub_district")
+    h = inputs.households(spark, folder, ["uuid", "g_governorate", "g_district", "g_sub_district"])
     return geo.derive_admin_hierarchy(h)
 
 
@@ -237,8 +256,8 @@ def rollup_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_admin_names(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _households_and_gazetteer(spark, folder)
-    return geo.enrich_admin_names(h.select("id", "uuid", "g_governorate", "g_district"), gaz)
+    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_district")
+    return geo.enrich_admin_names(h, gaz)
 
 
 # Checks and the log ---------------------------------------------------------
@@ -257,10 +276,10 @@ def flags_to_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_choice_domain(spark: SparkSession, folder: str) -> DataFrame:
     _, choices = inputs.household_forms(spark, folder)
-    path = f"{output_dir(spark, 'check_choice_domain')}/external"
     codes = quality.choice_codes(choices, "enum_agency")
-    quality.check_choice_domain(inputs.consolidate_households(spark, folder), codes).write.parquet(path)
-    return spark.read.parquet(path)
+    entries = quality.check_choice_domain(inputs.consolidate_households(spark, folder), codes)
+    dated(spark, "check_choice_domain", lambda out: entries.write.parquet(f"{out}/external"))
+    return saved(spark, "check_choice_domain", "external")
 
 
 def check_missingness(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +324,7 @@ def outlier_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_rows(spark: SparkSession, folder: str, ids: DataFrame) -> DataFrame:
     kept, deletions = rows.delete_rows(inputs.households(spark, folder), ids)
-    deletions.write.parquet(f"{output_dir(spark, 'delete_rows')}/deletion_log")
+    dated(spark, "delete_rows", lambda out: deletions.write.parquet(f"{out}/deletion_log"))
     return kept.select("id", "uuid")
 
 
@@ -315,9 +334,12 @@ def _entries(spark, folder):
 
 def route_log(spark: SparkSession, folder: str) -> DataFrame:
     routed = materialise(logs.route_log(_entries(spark, folder)))
-    out = output_dir(spark, "route_log")
-    for route in ("internal", "external"):
-        routed.filter(F.col("route") == route).drop("route").write.parquet(f"{out}/{route}")
+
+    def write(out: str) -> None:
+        for route in ("internal", "external"):
+            routed.filter(F.col("route") == route).drop("route").write.parquet(f"{out}/{route}")
+
+    dated(spark, "route_log", write)
     return routed
 
 
@@ -348,7 +370,7 @@ def merge_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def translate_choices(spark: SparkSession, folder: str) -> DataFrame:
     _, choices = inputs.household_forms(spark, folder)
-    h = inputs.households(spark, folder).select("id", "water_source")
+    h = inputs.households(spark, folder, ["water_source"])
     return forms.translate_choices(h, choices, "water_source", "water_source")
 
 
@@ -424,7 +446,7 @@ def modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_survey_period(spark: SparkSession, folder: str) -> DataFrame:
-    h = inputs.households(spark, folder).select("id", "date_survey")
+    h = inputs.households(spark, folder, ["date_survey"])
     return display.add_survey_period(h)
 
 
@@ -438,7 +460,7 @@ def localise_digits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalise_digits(spark: SparkSession, folder: str) -> DataFrame:
-    h = inputs.households(spark, folder).select("id", "hh_number")
+    h = inputs.households(spark, folder, ["hh_number"])
     return display.normalise_digit_column(h, "hh_number")
 
 
@@ -457,33 +479,41 @@ def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Household counts and choice indicators as numbers, whatever their digit script."""
-    h = inputs.households(spark, folder)
+    h = inputs.consolidate_households(spark, folder)
     counts = (*publish_plan.HOUSEHOLD_COUNTS, "hh_share_facility", "days_since_case")
     names = [*counts, *(c for c in h.columns if forms.CHOICE_SEP in c)]
-    return without_dots(h.select("id", "uuid", *[typed_number(col(c)).alias(c) for c in names]))
+    numbered = inputs.households(spark, folder, ["uuid", *names])
+    return without_dots(numbered.select("id", "uuid", *[typed_number(col(c)).alias(c) for c in names]))
 
 
 def correct_key_informants(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned key informant rows, written by run date and tool with the deletion log."""
-    out = output_dir(spark, "correct_key_informants")
-    return without_dots(correct_plan.correct_key_informants(spark, folder, out, LOG_RUN_DATE))
+    return without_dots(
+        dated(spark, "correct_key_informants", lambda out: correct_plan.correct_key_informants(spark, folder, out))
+    )
 
 
 def publish_dashboard_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned household rows under their original names, for dashboards and layout tools."""
-    return without_dots(publish_plan.publish_household_feeds(spark, folder, output_dir(spark, "publish_dashboard_feeds")))
+    return without_dots(
+        dated(spark, "publish_dashboard_feeds", lambda out: publish_plan.publish_household_feeds(spark, folder, out))
+    )
 
 
 def publish_key_informant_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned key informant rows as extracts and dashboard feeds."""
-    out = output_dir(spark, "publish_key_informant_extracts")
-    return without_dots(publish_plan.publish_key_informants(spark, folder, out))
+    return without_dots(
+        dated(spark, "publish_key_informant_extracts", lambda out: publish_plan.publish_key_informants(spark, folder, out))
+    )
 
 
-def correct_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def correct_submissions(spark: SparkSession, folder: str, deletions: DataFrame | None = None) -> DataFrame:
     """Cleaned household rows: latest per uuid, reviewed logs replayed, test
-    interviews and rows without usable place codes dropped, hierarchy derived."""
-    return correct_plan.correct_households(spark, folder)
+    interviews and rows without usable place codes dropped, hierarchy derived.
+
+    With ``deletions``, such as ``saved(spark, "deduplicate_submissions", "deletion_log")``,
+    the rows that an earlier run removed go, instead of being looked for again."""
+    return correct_plan.correct_households(spark, folder, deletions)
 
 
 def expand_choices(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,5 +525,5 @@ def expand_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Household rows that are not test interviews (id, uuid and the name columns)."""
-    h = inputs.households(spark, folder).select("id", "uuid", "g_enum_name", "g_enum_last_name")
+    h = inputs.households(spark, folder, ["uuid", "g_enum_name", "g_enum_last_name"])
     return quality.drop_test_rows(h)

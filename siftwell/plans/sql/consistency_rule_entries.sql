@@ -97,12 +97,12 @@ SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last
 FROM h WHERE coalesce(share_facility = 'Yes' AND (hh_share_facility IS NULL OR hh_share_facility = ''), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'w_waterneeds' AS variable, 'The community KI reported no water access problems but few or no households have enough water.' AS issue, w_waterneeds AS old_value,
+       g_sub_district AS area, 'w_waterneeds' AS variable, 'Water access is said to be no problem, although few or no homes have enough water.' AS issue, w_waterneeds AS old_value,
        '' AS new_value, 'KI.1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM k WHERE coalesce(w_wateraccess = 'no' AND w_waterneeds IN ('none', 'few'), false)
 UNION ALL
 SELECT uuid, g_enum_agency AS agency, g_enum_name AS enum_firstname, g_enum_last_name AS enum_lastname,
-       g_sub_district AS area, 'w_wateraccess' AS variable, 'The community KI reported no water access problems but few or no households have enough water.' AS issue, w_wateraccess AS old_value,
+       g_sub_district AS area, 'w_wateraccess' AS variable, 'Water access is said to be no problem, although few or no homes have enough water.' AS issue, w_wateraccess AS old_value,
        '' AS new_value, 'KI.1' AS check_id, 'Checked with partner' AS fix, 'ON' AS checked_by
 FROM k WHERE coalesce(w_wateraccess = 'no' AND w_waterneeds IN ('none', 'few'), false)
 UNION ALL

@@ -48,14 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under ``spark.siftwell.output.dir``.
+    """The folder of all outputs of ``job`` under ``spark.siftwell.output.dir``.
 
     When ``spark.siftwell.output.dir`` is unset the shared checkpoint folder is used.
     """
     base = spark.conf.get("spark.siftwell.output.dir", None) or (
         shared_dir(spark) + "/siftwell-output"
     )
-    return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{job}"
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ _kept: list[DataFrame] = []
 
 
 def keep_small(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once and keep it on the executors.
+    """Keep a small derived table on the executors, from its first use on.
 
     For lookups whose size is bounded by distinct values (not by rows), such
     as the distinct typed place names of a round. The cached table is a leaf
@@ -88,7 +88,6 @@ def keep_small(df: DataFrame) -> DataFrame:
     with :func:`release_kept`.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
     _kept.append(kept)
     return kept
 

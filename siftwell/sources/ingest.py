@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col, is_blank
-from siftwell.operators.numbering import number_file_rows
+from siftwell.operators.numbering import number_by_range
 from siftwell.sources.tables import as_text
 
 # Columns every export must carry for its rows to be usable.
@@ -90,7 +90,8 @@ def collect_feedback(logs: DataFrame) -> DataFrame:
     ``logs`` is the reviewed log files as read. ``seq`` runs 1..n by
     (log_file, log_row).
     """
-    return number_file_rows(align_feedback(logs), [F.col("log_file"), F.col("log_row")], name="seq")
+    order = [F.col("log_file"), F.col("log_row")]
+    return number_by_range(align_feedback(logs), order, name="seq")
 
 
 def read_analysis_plan(plan: DataFrame, plan_name: str, headers: list[str]) -> DataFrame:

@@ -238,7 +238,7 @@ def test_numbering_is_dense_and_ignores_partitioning(spark):
     # A large group of identical rows next to ordinary ones.
     data = [("b", 5)] * 500 + [("a", i) for i in range(300)] + [("c", None)]
     df = spark.createDataFrame(data, "k string, v int")
-    order = [F.col("k").asc(), F.col("v").asc_nulls_first()]
+    order = [F.col("k"), F.col("v")]
     results = []
     for parts in (1, 7):
         out = number_by_range(df.repartition(parts), order, name="n", partitions=5)
@@ -337,3 +337,21 @@ def test_district_child_step_uses_the_typed_code_of_a_known_district(spark):
     }
     listed = geo.district_worklist(resolved, gazetteer).collect()
     assert {r.uuid: r.candidates for r in listed} == {"unknown": ["YE1101"], "blank": []}
+
+
+def test_names_in_free_text_are_looked_up_by_fragment(spark):
+    """Few names are held against each value, and every name that occurs is among them."""
+    from siftwell.operators.geo import PAIR_KEYS, name_candidates, substring_matches
+
+    letters = "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"
+    names = [f"{letters[n % 28]}{letters[n // 28 % 28]}{letters[n * 7 % 28]} ال{letters[n * 5 % 28]}"[: 2 + n % 7] for n in range(600)]
+    areas = spark.createDataFrame([(f"YE11{n:04}", name, "") for n, name in enumerate(names)], "admin3Pcode string, admin3Name_ar string, admin3Name_en string")
+    values = [f"قرية {names[n]} القديمة" for n in range(0, 600, 9)] + ["", "x", names[5]]
+    pairs = spark.createDataFrame([("YE11", value) for value in values], ", ".join(f"{k} string" for k in PAIR_KEYS)).distinct()
+    candidates = name_candidates(pairs, areas, "admin3").collect()
+    assert len(candidates) < 0.1 * len(values) * len(names)
+    assert {(c["__value"], c.name_ar) for c in candidates} >= {(v, name) for v in values for name in names if name in v}
+    longest = {v: max((name for name in names if name in v), key=len, default=None) for v in values}
+    for row in substring_matches(pairs, areas, "admin3").collect():
+        if row.matched_name:
+            assert len(row.matched_name) == len(longest[row["__value"]]) and row.matched_name in row["__value"]

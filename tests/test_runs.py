@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import localise_digits, normalise_digits
 from siftwell.plans import inputs, jobs
-from siftwell.sources import sinks
+from siftwell.sources import outputs, sinks
 
 
 def test_write_logs_laws(spark, small, scratch):
@@ -18,18 +19,62 @@ def test_write_logs_laws(spark, small, scratch):
     assert sum(n for (log, _), n in written.items() if log == "agency") == external
 
 
-def test_write_datasets_replaces_only_its_run_date(spark, small, scratch):
-    cleaned = jobs.correct_submissions(spark, small)
-    total = cleaned.count()
-    first = sinks.write_datasets(cleaned, scratch, "2026-07-01").collect()
-    sinks.write_datasets(cleaned, scratch, "2026-08-01").collect()
-    again = sinks.write_datasets(cleaned, scratch, "2026-07-01").collect()
-    assert sum(r.n_rows for r in first) == total
-    assert sorted(again) == sorted(first)
-    other = spark.read.parquet(f"{scratch}/run_date=2026-08-01")
-    assert other.count() == total
+def test_write_datasets_replaces_only_its_run_date(spark, scratch):
+    rows = [(n, None if n % 7 == 0 else "02" if n % 3 else "", f"x{n}") for n in range(50)]
+    table = spark.createDataFrame(rows, "id int, tool string, `a.b` string")
+    first = sinks.write_datasets(table, scratch, "2026-07-01").collect()
+    sinks.write_datasets(table.limit(3), scratch, "2026-08-01")
+    again = sinks.write_datasets(table, scratch, "2026-07-01").collect()
+    assert sum(r.n_rows for r in first) == 50 and sorted(map(str, again)) == sorted(map(str, first))
     back = sinks.read_dataset(spark, scratch, "2026-07-01")
-    assert set(cleaned.columns) <= set(back.columns)
+    assert back.columns == table.columns and sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert sinks.read_dataset(spark, scratch, "2026-08-01").count() == 3
+
+
+def test_a_failed_rerun_leaves_the_earlier_output(spark, scratch):
+    outputs.replace_output(spark, scratch, "2026-07-01", lambda out: spark.range(3).write.parquet(out))
+
+    def fail(out):
+        spark.range(5).write.parquet(out)
+        raise RuntimeError("lost")
+
+    with pytest.raises(RuntimeError):
+        outputs.replace_output(spark, scratch, "2026-07-01", fail)
+    assert spark.read.parquet(outputs.current_output(spark, scratch, "2026-07-01")).count() == 3
+    with pytest.raises(FileNotFoundError):
+        outputs.current_output(spark, scratch, "2026-07-02")
+
+
+WRITERS = {
+    jobs.detect_household_issues: "entries", jobs.deduplicate_submissions: "deletion_log", jobs.resolve_places: "resolution",
+    jobs.publish_extracts: "internal_english", jobs.analyse_key_informants: "district_report", jobs.write_logs: "external",
+    jobs.correct_key_informants: "cleaned", jobs.publish_key_informant_extracts: "extract",
+}
+
+
+@pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
+def test_a_rerun_leaves_one_readable_output(spark, small, scratch, job):
+    spark.conf.set("spark.siftwell.output.dir", scratch)
+    job(spark, small)
+    first = jobs.saved(spark, job.__name__, WRITERS[job])
+    job(spark, small)
+    second = jobs.saved(spark, job.__name__, WRITERS[job])
+    assert second.count() == first.count() > 0
+    assert outputs.manifest(spark, f"{scratch}/{job.__name__}").count() == 2
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+
+
+def test_correction_reads_the_saved_deletion_log(spark, small, scratch):
+    spark.conf.set("spark.siftwell.output.dir", scratch)
+    jobs.deduplicate_submissions(spark, small)
+    log = jobs.saved(spark, "deduplicate_submissions", "deletion_log")
+    cleaned = jobs.correct_submissions(spark, small, log)
+    expected = jobs.correct_submissions(spark, small)
+    assert cleaned.exceptAll(expected).count() == 0 and cleaned.count() == expected.count() > 0
+    with pytest.raises(ValueError):
+        jobs.correct_submissions(spark, small, log.withColumn("id", F.col("id") + 1))
+    with pytest.raises(ValueError):
+        jobs.correct_submissions(spark, small, log.limit(1))
 
 
 def test_deduplication_keeps_one_row_per_uuid(spark, small):
@@ -114,6 +159,15 @@ def test_row_ids_do_not_depend_on_file_splits(spark, small, scratch):
     assert first == again
 
 
+def test_rows_without_a_number_come_last(spark):
+    from siftwell.operators.rows import assign_row_id
+
+    rows = [("common", "x5", "a"), ("common", "10", "b"), ("common", "9", "d"), ("common", "9", "c"), ("cholera", None, "e"),
+            ("cholera", "007", "f"), ("common", "1" * 40, "g"), ("common", "", "h"), ("cholera", "5", "i")]
+    numbered = assign_row_id(spark.createDataFrame(rows, "tool string, index string, uuid string")).orderBy("id").collect()
+    assert "".join(r.uuid for r in numbered) == "ifecdbgah"
+
+
 def test_feeds_hold_the_corrected_rows_without_names(spark, small, scratch):
     from siftwell.functions.columns import col
     from siftwell.plans import publish
