@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from siftwell.functions.columns import col, col_or_null, is_missing
 from siftwell.functions.dates import survey_date
 from siftwell.functions.numbers import to_number
+from siftwell.session import materialise
 
 # Two-sided 95% normal quantile.
 Z95 = 1.959964
@@ -42,12 +43,12 @@ class Analysis:
     repeat: str | None = None
 
 
-def _entries(df: DataFrame, analyses: Sequence[Analysis], numeric: bool) -> DataFrame:
+def _entries(df: DataFrame, analyses: Sequence[Analysis], numeric: bool, keep: Sequence[str] = ()) -> DataFrame:
     parts = []
     for a in analyses:
         dep = col_or_null(df, a.dependent)
         grp = col_or_null(df, a.independent)
-        rep = col_or_null(df, a.repeat) if a.repeat else F.lit(None).cast("string")
+        rep = col_or_null(df, a.repeat).cast("string") if a.repeat else F.lit(None).cast("string")
         if numeric:
             value = to_number(dep)
             ok = value.isNotNull() & ~is_missing(grp)
@@ -65,12 +66,12 @@ def _entries(df: DataFrame, analyses: Sequence[Analysis], numeric: bool) -> Data
                     F.lit(a.independent).alias("independent_var"),
                     F.lit(a.repeat).cast("string").alias("repeat_var"),
                     grp.cast("string").alias("independent_var_value"),
-                    rep.cast("string").alias("repeat_var_value"),
+                    rep.alias("repeat_var_value"),
                     (value.cast("double") if numeric else value.cast("string")).alias("value"),
                 ),
             )
         )
-    return df.select(F.inline(F.filter(F.array(*parts), lambda x: x.isNotNull())))
+    return df.select(*map(col, keep), F.inline(F.filter(F.array(*parts), lambda x: x.isNotNull())))
 
 
 KEYS = ["plan_row", "dependent_var", "independent_var", "repeat_var", "repeat_var_value", "independent_var_value"]
@@ -95,6 +96,31 @@ def shares_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def choice_shares(df: DataFrame, analyses: Sequence[Analysis], offered: DataFrame) -> DataFrame:
+    """Share of the interviews per group that chose each choice of a question.
+
+    ``offered`` (tool, question, choice) says which choices a questionnaire has. An answer holds
+    the codes chosen, separated by blanks; their order and repeats don't matter. ``n`` counts the
+    interviews with an answer whose questionnaire offers the choice, and ``k`` those that chose it.
+    Choices that nobody chose have a share of zero; codes that aren't offered have no row. The
+    number of rows per group depends on the questionnaires, not on what was answered.
+    """
+    tokens = F.array_distinct(F.filter(F.split("value", r"\s+"), lambda token: token != ""))
+    entries = _entries(df, analyses, numeric=False, keep=["tool"]).withColumn("tokens", tokens).filter(F.size("tokens") > 0)
+    # One aggregate counts the answers (a null choice) and every code in them.
+    nothing = F.array(F.lit(None).cast("string"))
+    counts = entries.select("tool", *KEYS, F.explode(F.concat(nothing, "tokens")).alias("choice")).groupBy("tool", *KEYS, "choice").agg(
+        F.count("*").alias("count")
+    )
+    choices = offered.select("tool", F.col("question").alias("dependent_var"), "choice").distinct()
+    zero = F.lit(0).cast("long")
+    answered = counts.filter("choice is null").drop("choice").join(choices, ["tool", "dependent_var"])
+    chosen = counts.join(choices, ["tool", "dependent_var", "choice"], "left_semi")
+    both = answered.withColumns({"n": F.col("count"), "k": zero}).unionByName(chosen.withColumns({"n": zero, "k": F.col("count")}))
+    totals = both.groupBy(*KEYS, F.col("choice").alias("value")).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    return shares_from_counts(totals)
+
+
 def means(df: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
     stats = _entries(df, analyses, numeric=True).groupBy(*KEYS).agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s")
@@ -146,6 +172,48 @@ def run_analysis_plan(df: DataFrame, analyses: Sequence[Analysis], keep_counts:
     return out
 
 
+def questions_offered(df: DataFrame, offered: DataFrame) -> list[str]:
+    """Questions of the forms that ``df`` has a column for (as many as the forms ask)."""
+    names = {row.question for row in offered.select("question").distinct().collect()}
+    return [name for name in df.columns if name in names]
+
+
+def summarise_choices(df: DataFrame, offered: DataFrame, by: str = "g_district") -> DataFrame:
+    """Share of interviews per ``by`` that chose each choice of ``offered``, with standard error and 95% interval."""
+    analyses = [Analysis(None, question, "categorical", by) for question in questions_offered(df, offered)]
+    return choice_shares(df, analyses, offered).select(
+        F.col("independent_var_value").alias(by), F.col("dependent_var").alias("question"),
+        F.col("dependent_var_value").alias("choice"), "n", F.col("k").alias("n_chosen"),
+        F.col("numbers").alias("share"), "se", "min", "max",
+    )
+
+
+def track_indicators(df: DataFrame, offered: DataFrame, by: str = "g_governorate", month: str = "survey_month") -> DataFrame:
+    """Shares per ``by`` and month, with those of the calendar month before (null if it has none)."""
+    analyses = [Analysis(None, question, "categorical", by, month) for question in questions_offered(df, offered)]
+    shares = materialise(
+        choice_shares(df, analyses, offered).select(
+            F.col("independent_var_value").alias(by), F.col("repeat_var_value").cast("date").alias(month),
+            F.col("dependent_var").alias("question"), F.col("dependent_var_value").alias("choice"), "n", F.col("numbers").alias("share"),
+        )
+    )
+    following = F.add_months(month, 1).alias(month)
+    before = shares.select(by, following, "question", "choice", F.col("n").alias("previous_n"), F.col("share").alias("previous_share"))
+    return shares.join(before, [by, month, "question", "choice"], "left")
+
+
+def report_results(df: DataFrame, analyses: Sequence[Analysis], offered: DataFrame) -> DataFrame:
+    """The plan's results for a report: a share per choice of each question, and means.
+
+    A categorical question without choices, such as one answered in free text, has no place in
+    a report, since its answers would need columns of their own.
+    """
+    cols = [*RESULT_COLUMNS, "repeat_var", "repeat_var_value", "plan_row"]
+    shares = choice_shares(df, [a for a in analyses if a.kind == "categorical"], offered).select(*cols)
+    numbers = [a for a in analyses if a.kind == "numerical"]
+    return shares.unionByName(means(df, numbers).select(*cols)) if numbers else shares
+
+
 def chi2_upper_tail(stat: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """Upper tail of the chi-squared distribution: Q(dof/2, stat/2).
 
@@ -170,6 +238,8 @@ def chi2_upper_tail(stat: np.ndarray, dof: np.ndarray) -> np.ndarray:
                 total += term
                 if abs(term) < abs(total) * 1e-15:
                     break
+            else:
+                raise ArithmeticError(f"no p-value found for {x2} with {k} degrees of freedom")
             out[i] = max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - lg))
         else:
             tiny = 1e-300
@@ -189,6 +259,8 @@ def chi2_upper_tail(stat: np.ndarray, dof: np.ndarray) -> np.ndarray:
                 h *= delta
                 if abs(delta - 1) < 1e-15:
                     break
+            else:
+                raise ArithmeticError(f"no p-value found for {x2} with {k} degrees of freedom")
             out[i] = math.exp(-x + a * math.log(x) - lg) * h
     return out
 

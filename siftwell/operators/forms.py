@@ -56,7 +56,7 @@ def merge_forms(
     if prefixes:
         name = strip_prefixes(name, prefixes)
         relevant = F.regexp_replace(relevant, "|".join(prefixes), "")
-    q = questions.select("form", "row_no", "type", name.alias("name"), "label_english", "label_arabic", relevant.alias("relevant"))
+    q = questions.select("form", "row_no", "type", name.alias("name"), "label_english", "label_arabic", relevant.alias("relevant"), "required")
     for form, mapping in (renames or {}).items():
         new = None
         for old, target in mapping.items():
@@ -69,7 +69,7 @@ def merge_forms(
             refs = F.regexp_replace(refs, r"\$\{" + old + r"\}", "\\${" + target + "}")
         q = q.withColumn("relevant", F.when(F.col("form") == form, refs).otherwise(F.col("relevant")))
     merged_q = _first_per_name(q, ["name"], forms).select(
-        "ord", "form", "row_no", "type", "name", "label_english", "label_arabic", "relevant"
+        "ord", "form", "row_no", "type", "name", "label_english", "label_arabic", "relevant", "required"
     )
     c = choices.select("form", "row_no", "list_name", "name", "label_english", "label_arabic")
     for form, per_question in (recodes or {}).items():

@@ -19,9 +19,13 @@ from siftwell.session import materialise
 from siftwell.sources import ingest, tables
 
 
-def analyse(cleaned: DataFrame, plan: DataFrame, plan_name: str, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
+def analyse(
+    cleaned: DataFrame, plan: DataFrame, plan_name: str, gazetteer: DataFrame, offered: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """(report in figures, report in Arabic-Indic digits).
 
+    The report has a column per planned mean and per choice that a planned question offers.
+
     The cleaned rows and the long results are written to the shared folder
     once: the pivot, the profile and both editions read them from there.
     """
@@ -31,7 +35,7 @@ def analyse(cleaned: DataFrame, plan: DataFrame, plan_name: str, gazetteer: Data
     cleaned = materialise(
         cleaned.select([(ascii_digits(col(c)) if c in counts else col(c)).alias(c) for c in cleaned.columns])
     )
-    results = materialise(analysis.run_analysis_plan(cleaned, analysis.plan_analyses(rows_)))
+    results = materialise(analysis.report_results(cleaned, analysis.plan_analyses(rows_), offered))
     wide = analysis.pivot_indicators(analysis.scale_shares(results))
     profile = analysis.spread_agencies(materialise(analysis.district_profile(cleaned)))
     report = materialise(analysis.district_report(wide, geo.district_names(gazetteer), profile))
@@ -49,7 +53,10 @@ def write_reports(report: DataFrame, arabic: DataFrame, out_dir: str) -> None:
 
 
 def analyse_households(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    report, arabic = analyse(correct_households(spark, folder), tables.read_plan(spark, folder), "hh", tables.read_gazetteer(spark, folder))
+    report, arabic = analyse(
+        correct_households(spark, folder), tables.read_plan(spark, folder), "hh",
+        tables.read_gazetteer(spark, folder), inputs.household_choices(spark, folder),
+    )
     if out_dir:
         write_reports(report, arabic, out_dir)
         return spark.read.parquet(f"{out_dir}/district_report")
@@ -57,7 +64,10 @@ def analyse_households(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def analyse_key_informants(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    report, arabic = analyse(cleaned_key_informants(spark, folder), tables.read_plan(spark, folder), "ki", tables.read_gazetteer(spark, folder))
+    report, arabic = analyse(
+        cleaned_key_informants(spark, folder), tables.read_plan(spark, folder), "ki",
+        tables.read_gazetteer(spark, folder), inputs.key_informant_choices(spark, folder),
+    )
     if out_dir:
         write_reports(report, arabic, out_dir)
         return spark.read.parquet(f"{out_dir}/district_report")

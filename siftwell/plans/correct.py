@@ -8,8 +8,10 @@ are dropped, and governorate and district are derived from the sub-district.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siftwell.functions.columns import col
 from siftwell.operators import geo, logs, quality, rows
 from siftwell.plans import inputs
 from siftwell.session import materialise
@@ -28,11 +30,52 @@ def correct(subs: DataFrame, reviewed: DataFrame, on_blank: str = "null", deleti
 
 def correct_latest(kept: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
     """Cleaned submissions from the latest row of each interview."""
-    replay = logs.merge_logs(ingest.align_feedback(reviewed))
-    fixed = logs.apply_corrections(kept, replay, on_blank)
+    return replay(kept, logs.merge_logs(ingest.align_feedback(reviewed)), on_blank)
+
+
+def replay(kept: DataFrame, log: DataFrame, on_blank: str = "null") -> DataFrame:
+    """Cleaned submissions from the latest rows and a log in replay order."""
+    fixed = logs.apply_corrections(kept, log, on_blank)
     return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
 
 
+def update(cleaned: DataFrame, kept: DataFrame, log: DataFrame, late: Column) -> tuple[DataFrame, DataFrame]:
+    """Bring ``cleaned`` up to date with ``late`` entries of ``log``: (updated rows, changes).
+
+    ``cleaned`` is what ``kept`` and the other entries gave. Only interviews that a late entry
+    names are corrected again, with all their entries, so an entry that replays later still
+    wins. Changes have id, uuid, change (added, removed or changed) and the variables that
+    differ; null differs from any text.
+    """
+    named = log.filter(late).select("uuid").distinct()
+    before = cleaned.join(named, "uuid", "left_semi")
+    after = materialise(replay(kept.join(named, "uuid", "left_semi"), log.join(named, "uuid", "left_semi")))
+    updated = cleaned.join(named, "uuid", "left_anti").unionByName(after)
+    columns = [name for name in cleaned.columns if name != "id"]
+    sides = [df.select("id", F.struct(*map(col, columns)).alias(side)) for df, side in ((before, "old"), (after, "new"))]
+    old, new = (lambda name: F.col("old").getField(name)), (lambda name: F.col("new").getField(name))
+    differ = F.array(*[F.when(~old(name).eqNullSafe(new(name)), F.lit(name)) for name in columns])
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    change = F.when(both, "changed").when(F.col("old").isNull(), "added").otherwise("removed")
+    changes = sides[0].join(sides[1], "id", "full").select(
+        "id", F.coalesce("old.uuid", "new.uuid").alias("uuid"), change.alias("change"),
+        F.when(both, F.array_sort(F.array_compact(differ))).alias("variables"),
+    )
+    return updated, changes.filter("change != 'changed' or size(variables) > 0")
+
+
+def apply_late_feedback(subs: DataFrame, reviewed: DataFrame, late: Column, out_dir: str) -> DataFrame:
+    """Write the cleaned table as it was without the ``late`` log files, then with them; returns the changes."""
+    kept = materialise(rows.deduplicate(subs)[0])
+    log = logs.replay_order(ingest.align_feedback(reviewed))
+    spark = subs.sparkSession
+    sinks.write_parts(replay(kept, log.filter(~late)), f"{out_dir}/before")
+    updated, changes = update(sinks.read_parts(spark, f"{out_dir}/before"), kept, log, late)
+    sinks.write_parts(updated, f"{out_dir}/cleaned")
+    changes.write.parquet(f"{out_dir}/changes")
+    return spark.read.parquet(f"{out_dir}/changes")
+
+
 def correct_households(spark: SparkSession, folder: str, deletions: DataFrame | None = None) -> DataFrame:
     return correct(inputs.households(spark, folder), tables.read_feedback(spark, folder), deletions=deletions)
 

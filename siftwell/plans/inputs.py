@@ -6,9 +6,11 @@ each questionnaire, harmonise their headers and answers, and number the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col
 from siftwell.operators.harmonise import (
@@ -17,9 +19,11 @@ from siftwell.operators.harmonise import (
     HOUSEHOLD_VARIANTS,
     KEY_INFORMANT_VARIANTS,
     KI_CHOLERA_RENAMES,
+    VariantSpec,
     consolidate,
+    recode_tokens,
 )
-from siftwell.operators.forms import merge_forms
+from siftwell.operators.forms import merge_forms, question_kind, strip_prefixes
 from siftwell.operators.rows import assign_row_id
 from siftwell.sources import tables
 
@@ -83,3 +87,34 @@ def key_informant_forms(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
         KEY_INFORMANT_FORMS,
         renames={"ki_cholera": KI_CHOLERA_RENAMES},
     )
+
+
+def offered_choices(
+    spark: SparkSession, folder: str, exports: Mapping[str, str], variants: Mapping[str, VariantSpec]
+) -> DataFrame:
+    """What each questionnaire lets people choose: tool, question, kind, choice.
+
+    Questions and codes are named as in the consolidated exports.
+    """
+    questions, choices = tables.read_form(spark, folder), tables.read_choices(spark, folder)
+    parts = []
+    for variant, spec in variants.items():
+        form = F.col("form") == exports[variant]
+        name = strip_prefixes(F.col("name"), [spec.prefix]) if spec.prefix else F.col("name")
+        for old, new in spec.renames.items():
+            name = F.when(F.col("name") == old, new).otherwise(name)
+        asked = question_kind(questions.filter(form)).filter(F.col("kind").startswith("select_")).select(name.alias("question"), "kind", "list_name")
+        codes = choices.filter(form).select("list_name", F.col("name").alias("choice")).distinct()
+        choice = F.col("choice")
+        for question, mapping in spec.recodes.items():
+            choice = F.when(F.col("question") == question, recode_tokens(F.col("choice"), mapping)).otherwise(choice)
+        parts.append(asked.join(codes, "list_name").select(F.lit(spec.tool).alias("tool"), "question", "kind", choice.alias("choice")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def household_choices(spark: SparkSession, folder: str) -> DataFrame:
+    return offered_choices(spark, folder, tables.HOUSEHOLD_EXPORTS, HOUSEHOLD_VARIANTS)
+
+
+def key_informant_choices(spark: SparkSession, folder: str) -> DataFrame:
+    return offered_choices(spark, folder, tables.KEY_INFORMANT_EXPORTS, KEY_INFORMANT_VARIANTS)

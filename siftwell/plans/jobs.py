@@ -8,6 +8,7 @@ run date (see :mod:`siftwell.sources.outputs`).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from siftwell.plans import detect as detect_plan
 from siftwell.plans import inputs
 from siftwell.plans import publish as publish_plan
 from siftwell.session import kept_mark, materialise, output_dir, release_kept
+from siftwell.sources import exports as exports_
 from siftwell.sources import ingest, outputs, sinks, tables
 from siftwell.sources.outputs import Result
 
@@ -62,9 +64,10 @@ def publish_extracts(spark: SparkSession, folder: str) -> DataFrame:
 # Sources and sinks ----------------------------------------------------------
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    names = list(tables.HOUSEHOLD_EXPORTS.values()) + list(tables.KEY_INFORMANT_EXPORTS.values())
-    exports = {n: tables.read_table(spark, folder, n) for n in names}
-    paths = dated(spark, "ingest_exports", lambda out: ingest.land_exports(exports, out))
+    """Land every export as text under its declared columns; returns what each row holds."""
+    exports = {name: tables.read_export(spark, folder, name) for name in tables.EXPORTS}
+    declared = {name: _declared(spark, folder, name) for name in exports}
+    paths = dated(spark, "ingest_exports", lambda out: ingest.land_exports(exports, declared, out))
     parts = [ingest.export_summary(spark.read.parquet(p)) for p in paths.values()]
     out = parts[0]
     for p in parts[1:]:
@@ -72,6 +75,18 @@ def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _declared(spark, folder, name):
+    return exports_.declared_columns(tables.read_form(spark, folder), tables.read_choices(spark, folder), name)
+
+
+def check_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column that an export has or should have, and how many of its values don't fit."""
+    reports = [
+        exports_.check_export(tables.read_export(spark, folder, name), name, _declared(spark, folder, name)) for name in tables.EXPORTS
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def read_analysis_plan(spark: SparkSession, folder: str) -> DataFrame:
     headers = inputs.consolidate_households(spark, folder).columns
     return ingest.read_analysis_plan(tables.read_plan(spark, folder), "hh", headers)
@@ -119,7 +134,7 @@ def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_forms(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.household_forms(spark, folder)[0]
+    return inputs.household_forms(spark, folder)[0].drop("required")
 
 
 def select_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,6 +283,13 @@ def check_rules(spark: SparkSession, folder: str) -> DataFrame:
     return h.unionByName(k)
 
 
+def check_skip_logic(spark: SparkSession, folder: str) -> DataFrame:
+    """Household answers that break the questionnaire's own conditions."""
+    form, _ = inputs.household_forms(spark, folder)
+    h = inputs.consolidate_households(spark, folder)
+    return logs.check_rules(h, logs.skip_logic_rules(form, h.columns))
+
+
 def flags_to_log(spark: SparkSession, folder: str) -> DataFrame:
     h = inputs.consolidate_households(spark, folder)
     rule = logs.HOUSEHOLD_RULES[1]
@@ -424,7 +446,11 @@ def format_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.pivot_indicators(analysis.scale_shares(materialise(_plan_results(spark, folder))))
+    """Districts by indicator: a column per planned mean and per choice that a planned question offers."""
+    h = inputs.consolidate_households(spark, folder)
+    plan = ingest.read_analysis_plan(tables.read_plan(spark, folder), "hh", h.columns)
+    results = analysis.report_results(h, analysis.plan_analyses(plan), inputs.household_choices(spark, folder))
+    return analysis.pivot_indicators(analysis.scale_shares(materialise(results)))
 
 
 def district_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,10 +463,25 @@ def spread_agencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_report(spark: SparkSession, folder: str) -> DataFrame:
     h = inputs.consolidate_households(spark, folder)
-    report, _ = analyse_plan.analyse(h, tables.read_plan(spark, folder), "hh", tables.read_gazetteer(spark, folder))
+    gazetteer, offered = tables.read_gazetteer(spark, folder), inputs.household_choices(spark, folder)
+    report, _ = analyse_plan.analyse(h, tables.read_plan(spark, folder), "hh", gazetteer, offered)
     return report
 
 
+def summarise_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district, the share of households that chose each answer of the multiple-choice questions."""
+    cleaned = correct_plan.correct_households(spark, folder)
+    offered = inputs.household_choices(spark, folder).filter("kind = 'select_multiple'")
+    return analysis.summarise_choices(cleaned, offered)
+
+
+def track_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answer's share per governorate and month, beside that of the month before."""
+    cleaned = correct_plan.correct_households(spark, folder)
+    offered = inputs.household_choices(spark, folder).filter("kind = 'select_multiple' or not startswith(question, 'g_')")
+    return analysis.track_indicators(display.add_survey_period(cleaned), offered)
+
+
 def modes(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.modes(inputs.consolidate_households(spark, folder), "water_source", "g_district")
 
@@ -471,6 +512,18 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return without_dots(logs.apply_corrections(inputs.households(spark, folder), merge_logs(spark, folder)))
 
 
+def apply_late_feedback(spark: SparkSession, folder: str, late: str = "/sama_relief/") -> DataFrame:
+    """Bring the cleaned households up to date with reviewed logs that came late: what changed.
+
+    ``late`` is a part of the late files' paths. The updated table is written by tool.
+    """
+    feedback = tables.read_feedback(spark, folder)
+    return dated(
+        spark, "apply_late_feedback",
+        lambda out: correct_plan.apply_late_feedback(inputs.households(spark, folder), feedback, F.col("log_file").contains(late), out),
+    )
+
+
 def audit_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """What each reviewed log entry did to the household and key informant rows."""
     tables_ = [inputs.consolidate_households(spark, folder), inputs.consolidate_key_informants(spark, folder)]

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.columns import col, is_blank
 from siftwell.operators.numbering import number_by_range
+from siftwell.sources.exports import Declared, check_export, conform
 from siftwell.sources.tables import as_text
 
-# Columns every export must carry for its rows to be usable.
-SYSTEM_COLUMNS = ("uuid", "row_index")
-
 # The twelve columns of a cleaning log, in log order.
 LOG_COLUMNS = [
     "uuid", "agency", "enum_firstname", "enum_lastname", "area", "variable",
@@ -52,18 +50,21 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.filter(ok), df.filter(~ok)
 
 
-def land_exports(exports: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each export as a Parquet table with source and row number.
+def land_exports(exports: Mapping[str, DataFrame], declared: Mapping[str, dict[str, Declared]], out_dir: str) -> dict[str, str]:
+    """Write each export as an all-text Parquet table with source and row number.
 
-    Accepted rows go to ``<out_dir>/landed/<source>`` and rejected rows to
-    ``<out_dir>/quarantine/<source>``. Returns the landed paths.
+    Its columns are those that its questionnaire declares, in order, then any others. Accepted
+    rows go to ``<out_dir>/landed/<source>``, rejected ones to ``<out_dir>/quarantine/<source>``,
+    and a report of missing and undeclared columns and of values that don't fit to
+    ``<out_dir>/columns/<source>``. Returns the landed paths.
     """
     paths = {}
     for source, df in exports.items():
-        accepted, rejected = split_valid(tag_export(df, source))
+        accepted, rejected = split_valid(tag_export(conform(df, declared[source]), source))
         path = f"{out_dir}/landed/{source}"
         accepted.write.parquet(path)
         rejected.write.parquet(f"{out_dir}/quarantine/{source}")
+        check_export(df, source, declared[source]).write.parquet(f"{out_dir}/columns/{source}")
         paths[source] = path
     return paths
 

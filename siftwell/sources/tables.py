@@ -15,6 +15,8 @@ from siftwell.functions.columns import col
 HOUSEHOLD_EXPORTS = {"cholera": "hh_cholera", "common": "hh_common"}
 KEY_INFORMANT_EXPORTS = {"cholera": "ki_cholera", "common": "ki_common"}
 
+EXPORTS = (*HOUSEHOLD_EXPORTS.values(), *KEY_INFORMANT_EXPORTS.values())
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
