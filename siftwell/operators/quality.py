@@ -16,6 +16,7 @@ from siftwell.functions.columns import TEST_MARKER, col, col_or_null
 from siftwell.functions.numbers import to_number
 from siftwell.operators.logs import entry, flags_to_log, log_rows
 from siftwell.operators.logs import METADATA
+from siftwell.operators.quantiles import exact_quantiles
 
 METHODS = ("sd-linear", "iqr-linear", "sd-log", "iqr-log", "iqr-log-approx")
 OUTLIER_ISSUE = "value seems too high/too low."
@@ -70,9 +71,9 @@ def outlier_fences(cells: DataFrame, method: str, k: float = 3.0, accuracy: int
     else:
         if method.endswith("approx"):
             q = F.percentile_approx("y", F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+            stats = staged.groupBy("variable").agg(F.count("y").alias("n"), q.alias("q"))
         else:
-            q = F.percentile("y", F.array(F.lit(0.25), F.lit(0.75)))
-        stats = staged.groupBy("variable").agg(F.count("y").alias("n"), q.alias("q"))
+            stats = exact_quantiles(staged, "variable", "y", (0.25, 0.75))
         q1, q3 = F.col("q")[0], F.col("q")[1]
         lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
     return stats.filter(F.col("n") >= 2).select("variable", lo.alias("lo"), hi.alias("hi"))
