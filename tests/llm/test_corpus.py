@@ -137,6 +137,26 @@ def test_edited_passage_with_few_seeds(spark):
     assert sorted(r.doc_id for r in found) == [0, 1]
 
 
+def test_passages_whose_halves_occur_elsewhere(spark):
+    rows = []
+    for n in range(80):
+        left, right = text(1000 + n, 35), text(2000 + n, 35)
+        rows += [(4 * n + at, f"{text(9000 + 4 * n + at, 90)} {part} {text(19000 + 4 * n + at, 90)}") for at, part in enumerate((f"{left} {right}", f"{left} {right}", left, right))]
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(n % 4 < 2 for n in found)
+    assert len(found) >= 0.9 * 160
+
+
+def test_passages_with_every_eighth_word_changed(spark):
+    rows = []
+    for n in range(80):
+        words = text(3000 + n, 120).split()
+        edited = [f"new{at}" if at % 8 == 7 else word for at, word in enumerate(words)]
+        rows += [(2 * n + at, f"{text(5000 + 2 * n + at, 90)} {' '.join(part)} {text(7000 + 2 * n + at, 90)}") for at, part in enumerate((words, edited))]
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found) >= 0.9 * 160
+
+
 def test_identifiers_by_rule_and_context(spark, docs, nothing):
     # Made-up phone numbers; every fifth lacks its country code.
     numbers = [f"{'+1 555 ' if n % 5 else '555-'}{100 + n}-{2000 + n}" for n in range(100)]
