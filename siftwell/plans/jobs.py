@@ -102,7 +102,7 @@ def write_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    return correct_plan.publish_cleaned(spark, folder, output_dir(spark, "write_datasets"), RUN_DATE)
+    return sinks.write_datasets(correct_plan.correct_households(spark, folder), output_dir(spark, "write_datasets"), RUN_DATE)
 
 
 # Harmonisation --------------------------------------------------------------
@@ -236,7 +236,7 @@ def merge_manual_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    h, gaz = _places_and_gazetteer(spark, folder, "g_governorate", "g_sub_district")
+    h, gaz = _places_and_gazetteer(spark, folder, *(c for c in geo.PLACE_COLUMNS if c not in ("id", "uuid")))
     matches = geo.merge_manual_matches(h, gaz, tables.read_followup(spark, folder))
     return geo.log_hierarchy_conflicts(h, matches)
 
