@@ -195,3 +195,12 @@ def test_agency_files_are_in_order(spark, scratch):
     for r in back.collect():
         files.setdefault(r.file_path, []).append((r.row_index, r.check_id))
     assert all([c for _, c in sorted(f)] == sorted(c for _, c in f) for f in files.values())
+
+
+def test_the_dataset_of_a_run_holds_the_cleaned_rows(spark, small, scratch):
+    spark.conf.set("spark.siftwell.output.dir", scratch)
+    written = jobs.write_datasets(spark, small).collect()
+    back = sinks.read_dataset(spark, f"{scratch}/write_datasets", jobs.RUN_DATE)
+    cleaned = jobs.correct_submissions(spark, small)
+    assert back.columns == cleaned.columns
+    assert sum(r.n_rows for r in written) == back.count() == cleaned.count()
