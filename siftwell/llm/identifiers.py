@@ -32,14 +32,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 BREAK = re.compile(r"[\s\"'=:<>()\[\],;]|$")
 BREAKS = frozenset(" \t\r\n\"'=:<>()[],;")
-SHORTEST, LONGEST = 6, 64
 # Numbers can be written in groups of digits, as in (017) 555 77 13.
 GROUP = re.compile(r"\+?[0-9]+(?:[./-][0-9]+)*")
 NEXT_GROUP = re.compile(r"(?:\)?[\x20-]\(?|\)|\()[0-9]+(?:[./-][0-9]+)*(?![./-]?\w|@)")
 # No card or phone number has more; what goes on after that is another number.
 MOST_DIGITS = 19
 CONTEXT = re.compile(r"[^\W\d_]+|[:=#]")
-CONTEXT_CHARS = 48
 
 Span = tuple[str, int, int]
 
@@ -100,7 +98,7 @@ def with_groups(text: str, start: int, end: int, lowest: int, highest: int) -> t
     return start, end + (is_open and end < highest and text[end] == ")")
 
 
-def unknown_spans(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+def unknown_spans(text: str, known: list[Span], shortest: int, longest: int) -> Iterator[tuple[int, int]]:
     """Other strings with digits or at signs, and numbers in groups, that could identify someone."""
     taken = sorted((start, end) for _, start, end in known)
     mark, number = MARK.search(text), 0
@@ -113,34 +111,41 @@ def unknown_spans(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
             continue
         lowest = taken[number - 1][1] if number else 0
         start = at
-        while start > lowest and at - start <= LONGEST and text[start - 1] not in BREAKS:
+        while start > lowest and at - start <= longest and text[start - 1] not in BREAKS:
             start -= 1
         highest = taken[number][0] if number < len(taken) else len(text)
         end = min(BREAK.search(text, at).start(), highest)
         start, end = with_groups(text, start, end, lowest, highest)
         whole = text[start:end].rstrip(".!?-")
-        if SHORTEST <= len(whole) <= LONGEST:
+        if shortest <= len(whole) <= longest:
             yield start, start + len(whole)
         mark = MARK.search(text, end)
 
 
-def context(text: str, start: int) -> str:
-    """The last two words or marks before ``start``, in small letters."""
-    return " ".join(CONTEXT.findall(text[max(0, start - CONTEXT_CHARS) : start].lower())[-2:])
+def context(text: str, start: int, reach: int) -> str:
+    """The last two words or marks in the ``reach`` characters before ``start``, in small letters."""
+    return " ".join(CONTEXT.findall(text[max(0, start - reach) : start].lower())[-2:])
 
 
-def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of (row, doc_id, text), with their contexts; unknown ones have no kind."""
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("pattern", pa.string())])
-    for batch in batches:
-        found = []
-        for text in batch.column(2):
-            text = text.as_py() or ""
-            known = rule_spans(text)
-            spans = known + [(None, *ends) for ends in unknown_spans(text, known)]
-            found.append([(k, s, e, text[s:e].lower(), context(text, s)) for k, s, e in spans])
-        rows = [[dict(zip(("kind", "start", "end", "value", "pattern"), s, strict=True)) for s in spans] for spans in found]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(span))], names=["row", "doc_id", "spans"])
+def find_spans(shortest: int, longest: int, context_chars: int):
+    """Find the spans of (row, doc_id, text), with their contexts; unknown ones have no kind."""
+    names = ("kind", "start", "end", "value", "pattern")
+    span = pa.struct(list(zip(names, (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch.column(2):
+                text = text.as_py() or ""
+                known = rule_spans(text)
+                spans = known + [(None, *ends) for ends in unknown_spans(text, known, shortest, longest)]
+                found = [(k, s, e, text[s:e].lower(), context(text, s, context_chars)) for k, s, e in spans]
+                rows.append([dict(zip(names, values, strict=True)) for values in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(rows, pa.list_(span))], names=["row", "doc_id", "spans"]
+            )
+
+    return find
 
 
 def trusted_values(spans: DataFrame, rounds: int, least_known: int, least_trust: float) -> DataFrame:
@@ -169,14 +174,24 @@ def trusted_values(spans: DataFrame, rounds: int, least_known: int, least_trust:
     return good.groupBy("pattern", "value").agg(F.max_by("of", F.struct("trust", "of")).alias("found"))
 
 
-def find_identifiers(docs: DataFrame, rounds: int = 3, least_known: int = 5, least_trust: float = 0.8) -> DataFrame:
+def find_identifiers(
+    docs: DataFrame,
+    rounds: int = 3,
+    least_known: int = 5,
+    least_trust: float = 0.8,
+    shortest: int = 6,
+    longest: int = 64,
+    context_chars: int = 48,
+) -> DataFrame:
     """Identifiers in the texts of ``docs`` (doc_id, text).
 
     Returns for each row doc_id, ``by_rule`` and ``by_context``: arrays of kind, start
     and end in code points (end exclusive), by kind as in ``KINDS``, then start.
 
     A pattern needs ``least_known`` different known values of a kind, and most of what it
-    precedes must be of that kind, before it finds others. Null and empty texts have no
+    precedes must be of that kind, before it finds others. Those have ``shortest`` to
+    ``longest`` characters; what the rules find can have any length. A pattern is the last
+    two words of the ``context_chars`` characters before an identifier. Null and empty texts have no
     identifiers. Repeated rows are reported as often as they occur, and count once as
     evidence. An empty table gives an empty result. Other columns are ignored.
     """
@@ -184,7 +199,7 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, least_known: int = 5, lea
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")
         ).mapInArrow(
-            find_spans,
+            find_spans(shortest, longest, context_chars),
             "row long, doc_id long, spans array<struct<kind:string,start:bigint,end:bigint,value:string,pattern:string>>",
         )
     )

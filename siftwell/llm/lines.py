@@ -195,7 +195,7 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     return components(materialise(links.union(rest)))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, least_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) that repeat another line, up to ``edits`` edits.
 
     Of all lines that are equal, or joined by chains of near copies, the one in the
@@ -204,8 +204,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, least_c
     number (from 0) and the ``kept_in`` doc_id.
 
     Lines end at line feeds. Those of fewer than ``min_chars`` characters repeat only
-    equal lines, and those of fewer than ``least_chars`` never count: they carry layout
-    more than content. Null and empty texts have no lines to repeat. Rows with the same
+    equal lines, and blank ones never count. Null and empty texts have no lines to repeat. Rows with the same
     doc_id and text are one document. A null doc_id counts as larger than all others.
     An empty table gives an empty result. Other columns are ignored.
     """
@@ -213,7 +212,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, least_c
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
         F.posexplode(F.split("text", "\n")).alias("number", "line"),
-    ).filter(F.char_length("line") >= least_chars)
+    ).filter(F.col("line").rlike(r"\S"))
     line_hash = F.xxhash64("line").alias("line_hash")
     places = materialise(each.select("doc_id", "text_hash", "number", line_hash))
     lines = each.filter(F.char_length("line") >= min_chars).select(line_hash, "line")

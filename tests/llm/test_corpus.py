@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -109,6 +110,38 @@ def test_repeated_lines(spark, docs, nothing):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    chance = random.Random(11)
+
+    def edit(line: str) -> str:
+        at = chance.randrange(len(line))
+        return line[:at] + chance.choice(["", "é", "xy"]) + line[at + chance.randint(0, 1) :]
+
+    first = ["".join(chance.choices("ab cd", k=chance.randint(28, 45))) for _ in range(40)]
+    pool = first + [edit(line) for line in first] + [edit(edit(line)) for line in first] + ["}", "ok", " ", "", "\r", "a short line"]
+    texts = [chance.choices(pool, k=4) for _ in range(60)]
+    table = spark.createDataFrame([(n, "\n".join(part)) for n, part in enumerate(texts)], "doc_id long, text string")
+
+    places = [(n, at, line) for n, part in enumerate(texts) for at, line in enumerate(part) if line.strip()]
+    different = spark.createDataFrame([(line,) for line in {line for *_, line in places}], "line string")
+    long = "char_length(a.line) >= 30 and char_length(b.line) >= 30"
+    near = different.alias("a").join(different.alias("b"), F.expr(f"{long} and levenshtein(a.line, b.line) <= 2")).toDF("a", "b")
+    group = {line: {line} for *_, line in places}
+    for a, b in near.collect():
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for line in group[b]:
+                group[line] = group[a]
+    kept, expected = {}, {}
+    for n, at, line in places:
+        if id(group[line]) in kept:
+            expected.setdefault(n, []).append((at, kept[id(group[line])]))
+        else:
+            kept[id(group[line])] = n
+    found = {r.doc_id: [tuple(x) for x in r.repeats] for r in lines.repeated_lines(table).collect()}
+    assert found == expected
+
+
 def test_repeated_passages(spark, docs, nothing):
     passage = text(50, 80)
     rows = [(n, f"{text(100 + n)} {passage} {text(200 + n)}") for n in range(4)] + [(9, text(300))]
@@ -169,6 +202,40 @@ def test_identifiers_by_rule_and_context(spark, docs, nothing):
     assert identifiers.find_identifiers(nothing).count() == 0
 
 
+def test_rules_equal_their_patterns():
+    chance = random.Random(12)
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def holds(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c in "0123456789"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            doubled = [sum(divmod(2 * d, 10)) if at % 2 else d for at, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    # Made-up strings of the characters that the rules turn on.
+    for alphabet, n in (("ab1@.-+ (é", 20_000), ("0123456789- ", 5_000), ("0125. +", 10_000)):
+        for _ in range(n):
+            written = "".join(chance.choices(alphabet, k=chance.randint(0, 40)))
+            expected = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, written) if holds(k, m[0])]
+            assert identifiers.rule_spans(written) == expected, written
+
+
+def test_lengths_of_unknown_identifiers_are_parameters(spark):
+    # Made-up phone numbers, and a made-up membership number of 90 digits.
+    numbers = [f"+1 555 {100 + n} {2000 + n}" for n in range(20)] + ["7" * 90]
+    table = spark.createDataFrame([(n, f"please call me {x} soon") for n, x in enumerate(numbers)], "doc_id long, text string")
+    assert sum(len(r.by_context) for r in identifiers.find_identifiers(table).collect()) == 0
+    assert sum(len(r.by_context) for r in identifiers.find_identifiers(table, longest=100).collect()) == 1
+
+
 def test_grouped_numbers_by_context(spark):
     # Made-up phone numbers; every fifth is a national one, written in groups.
     national = ["030 123 45 {}", "(017) 555-77{}", "030/555 12 {}", "0171 (555) 12{}"]
@@ -182,7 +249,7 @@ def test_grouped_numbers_by_context(spark):
         ("(5551234) or 1) 555-1234", ["5551234", "555-1234"]),
         ("555-1234 8am 030 123 (45)", ["555-1234", "030 123 (45)"]),
     ]:
-        assert [written[s:e] for s, e in identifiers.unknown_spans(written, [])] == parts
+        assert [written[s:e] for s, e in identifiers.unknown_spans(written, [], 6, 64)] == parts
 
 
 def test_toxicity_separates_held_out_texts(spark, docs, nothing):
