@@ -44,7 +44,7 @@ def analyse(
 
 def cleaned_key_informants(spark: SparkSession, folder: str) -> DataFrame:
     """Key informant rows ready for analysis, reviewed logs replayed."""
-    return correct(inputs.key_informants(spark, folder), tables.read_feedback(spark, folder))
+    return correct(inputs.consolidate_key_informants(spark, folder, named_rows=True), tables.read_feedback(spark, folder))
 
 
 def write_reports(report: DataFrame, arabic: DataFrame, out_dir: str) -> None:

@@ -16,40 +16,42 @@ from siftwell.operators import geo, logs, quality, rows
 from siftwell.plans import inputs
 from siftwell.session import materialise
 from siftwell.sources import ingest, sinks, tables
+from siftwell.sources.tables import ROW
 
 
-def correct(subs: DataFrame, reviewed: DataFrame, on_blank: str = "null", deletions: DataFrame | None = None) -> DataFrame:
-    """Cleaned submissions from numbered rows and stacked reviewed logs.
+def correct(exports: DataFrame, reviewed: DataFrame, on_blank: str = "null", deletions: DataFrame | None = None) -> DataFrame:
+    """Cleaned submissions from consolidated exports with named rows and stacked reviewed logs.
 
     Repeated interviews are those of ``deletions``, the log that an earlier run saved, or are
     found anew without it.
     """
-    kept = rows.deduplicate(subs)[0] if deletions is None else rows.drop_deleted(subs, deletions)
-    return correct_latest(kept, reviewed, on_blank)
+    kept = inputs.latest(exports)[0] if deletions is None else rows.drop_deleted(inputs.number(exports, ["uuid", ROW]), deletions)
+    return replay(exports, kept, logs.merge_logs(ingest.align_feedback(reviewed)), on_blank)
 
 
-def correct_latest(kept: DataFrame, reviewed: DataFrame, on_blank: str = "null") -> DataFrame:
-    """Cleaned submissions from the latest row of each interview."""
-    return replay(kept, logs.merge_logs(ingest.align_feedback(reviewed)), on_blank)
+def corrected_rows(exports: DataFrame, chosen: DataFrame, log: DataFrame, on_blank: str = "null") -> DataFrame:
+    """The rows of ``exports`` that ``chosen`` (id, uuid, ``ROW``) names, with a log in replay order replayed."""
+    fixes = logs.interview_fixes(log, [name for name in exports.columns if name != ROW], on_blank)
+    return logs.fix_cells(inputs.whole_rows(exports, chosen.join(fixes, "uuid", "left")))
 
 
-def replay(kept: DataFrame, log: DataFrame, on_blank: str = "null") -> DataFrame:
-    """Cleaned submissions from the latest rows and a log in replay order."""
-    fixed = logs.apply_corrections(kept, log, on_blank)
+def replay(exports: DataFrame, kept: DataFrame, log: DataFrame, on_blank: str = "null") -> DataFrame:
+    """Cleaned submissions from the latest rows, which ``kept`` names, and a log in replay order."""
+    fixed = corrected_rows(exports, kept, log, on_blank)
     return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
 
 
-def update(cleaned: DataFrame, kept: DataFrame, log: DataFrame, late: Column) -> tuple[DataFrame, DataFrame]:
+def update(cleaned: DataFrame, exports: DataFrame, kept: DataFrame, log: DataFrame, late: Column) -> tuple[DataFrame, DataFrame]:
     """Bring ``cleaned`` up to date with ``late`` entries of ``log``: (updated rows, changes).
 
-    ``cleaned`` is what ``kept`` and the other entries gave. Only interviews that a late entry
+    ``cleaned`` is what the ``kept`` rows of ``exports`` and the other entries gave. Only interviews that a late entry
     names are corrected again, with all their entries, so an entry that replays later still
     wins. Changes have id, uuid, change (added, removed or changed) and the variables that
     differ; null differs from any text.
     """
     named = log.filter(late).select("uuid").distinct()
     before = cleaned.join(named, "uuid", "left_semi")
-    after = materialise(replay(kept.join(named, "uuid", "left_semi"), log.join(named, "uuid", "left_semi")))
+    after = materialise(replay(exports, kept.join(named, "uuid", "left_semi"), log.join(named, "uuid", "left_semi")))
     updated = cleaned.join(named, "uuid", "left_anti").unionByName(after)
     columns = [name for name in cleaned.columns if name != "id"]
     sides = [df.select("id", F.struct(*map(col, columns)).alias(side)) for df, side in ((before, "old"), (after, "new"))]
@@ -64,25 +66,27 @@ def update(cleaned: DataFrame, kept: DataFrame, log: DataFrame, late: Column) ->
     return updated, changes.filter("change != 'changed' or size(variables) > 0")
 
 
-def apply_late_feedback(subs: DataFrame, reviewed: DataFrame, late: Column, out_dir: str) -> DataFrame:
+def apply_late_feedback(exports: DataFrame, reviewed: DataFrame, late: Column, out_dir: str) -> DataFrame:
     """Write the cleaned table as it was without the ``late`` log files, then with them; returns the changes."""
-    kept = materialise(rows.deduplicate(subs)[0])
+    kept = materialise(inputs.latest(exports)[0])
     log = logs.replay_order(ingest.align_feedback(reviewed))
-    spark = subs.sparkSession
-    sinks.write_parts(replay(kept, log.filter(~late)), f"{out_dir}/before")
-    updated, changes = update(sinks.read_parts(spark, f"{out_dir}/before"), kept, log, late)
+    spark = exports.sparkSession
+    sinks.write_parts(replay(exports, kept, log.filter(~late)), f"{out_dir}/before")
+    updated, changes = update(sinks.read_parts(spark, f"{out_dir}/before"), exports, kept, log, late)
     sinks.write_parts(updated, f"{out_dir}/cleaned")
     changes.write.parquet(f"{out_dir}/changes")
     return spark.read.parquet(f"{out_dir}/changes")
 
 
 def correct_households(spark: SparkSession, folder: str, deletions: DataFrame | None = None) -> DataFrame:
-    return correct(inputs.households(spark, folder), tables.read_feedback(spark, folder), deletions=deletions)
+    return correct(inputs.consolidate_households(spark, folder, named_rows=True), tables.read_feedback(spark, folder), deletions=deletions)
 
 
 def correct_key_informants(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the cleaned key informant table by tool, and the deletion log."""
-    kept, deletions = rows.split_marked(materialise(rows.mark_latest(inputs.key_informants(spark, folder))))
+    exports = inputs.consolidate_key_informants(spark, folder, named_rows=True)
+    kept, deletions = inputs.latest(exports)
     deletions.write.parquet(f"{out_dir}/deletion_log")
-    sinks.write_parts(correct_latest(kept, tables.read_feedback(spark, folder)), f"{out_dir}/cleaned")
+    log = logs.merge_logs(ingest.align_feedback(tables.read_feedback(spark, folder)))
+    sinks.write_parts(replay(exports, kept, log), f"{out_dir}/cleaned")
     return sinks.read_parts(spark, f"{out_dir}/cleaned")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import col
 from siftwell.functions.dates import month_start, survey_date
 from siftwell.functions.numbers import typed_number
-from siftwell.operators import forms, geo, quality, rows
+from siftwell.operators import forms, geo, quality
 from siftwell.plans import inputs
 from siftwell.plans.correct import correct
 from siftwell.session import materialise
@@ -43,7 +43,7 @@ def expanded_households(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     """(expanded rows with usable place codes, merged form, catalogue)."""
     form, choices = inputs.household_forms(spark, folder)
     catalog = forms.select_catalog(form, choices)
-    kept, _ = rows.deduplicate(inputs.households(spark, folder))
+    kept = inputs.latest_households(spark, folder)
     clean = geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(kept)))
     return expand(clean, catalog, tables.read_gazetteer(spark, folder)), form, catalog
 
@@ -93,7 +93,7 @@ def publish_feeds(cleaned: DataFrame, catalog: DataFrame, gazetteer: DataFrame,
 def publish_household_feeds(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Corrected household rows as an extract, a layout extract and dashboard feeds."""
     form, choices = inputs.household_forms(spark, folder)
-    cleaned = correct(inputs.households(spark, folder), tables.read_feedback(spark, folder))
+    cleaned = correct(inputs.consolidate_households(spark, folder, named_rows=True), tables.read_feedback(spark, folder))
     counted = cleaned.select(
         *[(typed_number(col(c)) if c in HOUSEHOLD_COUNTS else col(c)).alias(c) for c in cleaned.columns]
     )
@@ -104,7 +104,7 @@ def publish_key_informants(spark: SparkSession, folder: str, out_dir: str) -> Da
     """Corrected key informant rows as feeds and with English and Arabic headers."""
     form, choices = inputs.key_informant_forms(spark, folder)
     catalog = forms.select_catalog(form, choices)
-    cleaned = correct(inputs.key_informants(spark, folder), tables.read_feedback(spark, folder))
+    cleaned = correct(inputs.consolidate_key_informants(spark, folder, named_rows=True), tables.read_feedback(spark, folder))
     extract = publish_feeds(cleaned, catalog, tables.read_gazetteer(spark, folder), out_dir)
     for lang in ("english", "arabic"):
         write_labelled(extract, form, catalog, lang, f"{out_dir}/extract_{lang}")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import localise_digits, normalise_digits
 from siftwell.plans import inputs, jobs
+from siftwell.session import shared_dir
 from siftwell.sources import outputs, sinks
 
 
@@ -204,3 +207,16 @@ def test_the_dataset_of_a_run_holds_the_cleaned_rows(spark, small, scratch):
     cleaned = jobs.correct_submissions(spark, small)
     assert back.columns == cleaned.columns
     assert sum(r.n_rows for r in written) == back.count() == cleaned.count()
+
+
+def test_runs_keep_no_copies_of_whole_rows_to_number_or_choose_them(spark, small):
+    def tables():
+        return set(Path(f"{shared_dir(spark)}/siftwell-tables".removeprefix("file:")).glob("*"))
+
+    for job in (jobs.correct_submissions, jobs.apply_corrections, jobs.expand_choices, jobs.label_log):
+        earlier = tables()
+        assert job(spark, small).count() > 0
+        written = tables() - earlier
+        assert written
+        # Whole rows have over a hundred columns.
+        assert max(len(spark.read.parquet(str(path)).columns) for path in written) < 30
