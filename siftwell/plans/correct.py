@@ -25,7 +25,7 @@ def correct(exports: DataFrame, reviewed: DataFrame, on_blank: str = "null", del
     Repeated interviews are those of ``deletions``, the log that an earlier run saved, or are
     found anew without it.
     """
-    kept = inputs.latest(exports)[0] if deletions is None else rows.drop_deleted(inputs.number(exports, ["uuid", ROW]), deletions)
+    kept = inputs.latest_rows(exports) if deletions is None else rows.drop_deleted(inputs.number(exports, ["uuid", ROW]), deletions)
     return replay(exports, kept, logs.merge_logs(ingest.align_feedback(reviewed)), on_blank)
 
 
@@ -35,47 +35,75 @@ def corrected_rows(exports: DataFrame, chosen: DataFrame, log: DataFrame, on_bla
     return logs.fix_cells(inputs.whole_rows(exports, chosen.join(fixes, "uuid", "left")))
 
 
+def clean(fixed: DataFrame) -> DataFrame:
+    """Without test interviews and rows that lack a usable place code; governorate and district follow the sub-district."""
+    return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
+
+
 def replay(exports: DataFrame, kept: DataFrame, log: DataFrame, on_blank: str = "null") -> DataFrame:
     """Cleaned submissions from the latest rows, which ``kept`` names, and a log in replay order."""
-    fixed = corrected_rows(exports, kept, log, on_blank)
-    return geo.derive_admin_hierarchy(geo.filter_valid_geo(quality.drop_test_rows(fixed)))
+    return clean(corrected_rows(exports, kept, log, on_blank))
 
 
-def update(cleaned: DataFrame, exports: DataFrame, kept: DataFrame, log: DataFrame, late: Column) -> tuple[DataFrame, DataFrame]:
-    """Bring ``cleaned`` up to date with ``late`` entries of ``log``: (updated rows, changes).
+# The final values of an interview's corrected cells once late entries are replayed too; null without late entries.
+LATE_FIX = "__late_fix"
 
-    ``cleaned`` is what the ``kept`` rows of ``exports`` and the other entries gave. Only interviews that a late entry
-    names are corrected again, with all their entries, so an entry that replays later still
-    wins. Changes have id, uuid, change (added, removed or changed) and the variables that
-    differ; null differs from any text.
+
+def rows_with_late_fixes(exports: DataFrame, kept: DataFrame, log: DataFrame, late: Column) -> DataFrame:
+    """The whole rows that ``kept`` names, with their fixes without the ``late`` entries of ``log`` and with them.
+
+    Only interviews that a late entry names get fixes anew, from all their entries, so an entry
+    that replays later still wins.
     """
+    columns = [name for name in exports.columns if name != ROW]
     named = log.filter(late).select("uuid").distinct()
-    before = cleaned.join(named, "uuid", "left_semi")
-    after = materialise(replay(exports, kept.join(named, "uuid", "left_semi"), log.join(named, "uuid", "left_semi")))
-    updated = cleaned.join(named, "uuid", "left_anti").unionByName(after)
-    columns = [name for name in cleaned.columns if name != "id"]
-    sides = [df.select("id", F.struct(*map(col, columns)).alias(side)) for df, side in ((before, "old"), (after, "new"))]
-    old, new = (lambda name: F.col("old").getField(name)), (lambda name: F.col("new").getField(name))
-    differ = F.array(*[F.when(~old(name).eqNullSafe(new(name)), F.lit(name)) for name in columns])
-    both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    change = F.when(both, "changed").when(F.col("old").isNull(), "added").otherwise("removed")
-    changes = sides[0].join(sides[1], "id", "full").select(
-        "id", F.coalesce("old.uuid", "new.uuid").alias("uuid"), change.alias("change"),
-        F.when(both, F.array_sort(F.array_compact(differ))).alias("variables"),
+    early = logs.interview_fixes(log.filter(~late), columns)
+    anew = logs.interview_fixes(log.join(named, "uuid", "left_semi"), columns).withColumnRenamed(logs.FIX, LATE_FIX)
+    return inputs.whole_rows(exports, kept.join(early.join(anew, "uuid", "full"), "uuid", "left"))
+
+
+def late_changes(rows: DataFrame) -> DataFrame:
+    """What late entries change in the cleaned rows: id, uuid, change (added, removed or changed) and variables.
+
+    ``rows`` are those of :func:`rows_with_late_fixes`. Variables are those that differ; null
+    differs from any text. Only cells that an entry names, and the places that follow the
+    sub-district, can differ, so only these are compared.
+    """
+    named = [F.coalesce(F.map_keys(fix), F.array().cast("array<string>")) for fix in (logs.FIX, LATE_FIX)]
+    places = F.array(*map(F.lit, ("g_governorate", "g_district")))
+    touched = rows.filter(F.col(LATE_FIX).isNotNull()).withColumn("__touched", F.array_union(F.array_union(*named), places))
+    cells = F.array(*[F.struct(F.lit(name).alias("name"), col(name).cast("string").alias("value")) for name in rows.columns if name not in ("id", logs.FIX, LATE_FIX)])
+    cells = F.map_from_entries(F.filter(cells, lambda cell: F.array_contains("__touched", cell["name"])))
+    old, new = (version.select("id", "uuid", cells.alias("cells")) for version in (without_late(touched), with_late(touched)))
+    both = F.col("old.cells").isNotNull() & F.col("new.cells").isNotNull()
+    differ = F.filter(F.map_keys("old.cells"), lambda name: ~F.col("old.cells")[name].eqNullSafe(F.col("new.cells")[name]))
+    change = F.when(both, "changed").when(F.col("old.id").isNull(), "added").otherwise("removed")
+    changes = old.alias("old").join(new.alias("new"), F.col("old.id") == F.col("new.id"), "full").select(
+        F.coalesce("old.id", "new.id").alias("id"), F.coalesce("old.uuid", "new.uuid").alias("uuid"), change.alias("change"),
+        F.when(both, F.array_sort(differ)).alias("variables"),
     )
-    return updated, changes.filter("change != 'changed' or size(variables) > 0")
+    return changes.filter("change != 'changed' or size(variables) > 0")
+
+
+def without_late(rows: DataFrame) -> DataFrame:
+    """Cleaned rows as they are without the late entries."""
+    return clean(logs.fix_cells(rows.drop(LATE_FIX)))
+
+
+def with_late(rows: DataFrame) -> DataFrame:
+    """Cleaned rows with all entries replayed."""
+    return clean(logs.fix_cells(rows.withColumn(logs.FIX, F.coalesce(LATE_FIX, logs.FIX)).drop(LATE_FIX)))
 
 
 def apply_late_feedback(exports: DataFrame, reviewed: DataFrame, late: Column, out_dir: str) -> DataFrame:
     """Write the cleaned table as it was without the ``late`` log files, then with them; returns the changes."""
-    kept = materialise(inputs.latest(exports)[0])
     log = logs.replay_order(ingest.align_feedback(reviewed))
-    spark = exports.sparkSession
-    sinks.write_parts(replay(exports, kept, log.filter(~late)), f"{out_dir}/before")
-    updated, changes = update(sinks.read_parts(spark, f"{out_dir}/before"), exports, kept, log, late)
-    sinks.write_parts(updated, f"{out_dir}/cleaned")
-    changes.write.parquet(f"{out_dir}/changes")
-    return spark.read.parquet(f"{out_dir}/changes")
+    # Both tables and the changes come from the same rows: move the whole rows once.
+    rows = materialise(rows_with_late_fixes(exports, inputs.latest_rows(exports), log, late))
+    sinks.write_parts(without_late(rows), f"{out_dir}/before")
+    sinks.write_parts(with_late(rows), f"{out_dir}/cleaned")
+    late_changes(rows).write.parquet(f"{out_dir}/changes")
+    return exports.sparkSession.read.parquet(f"{out_dir}/changes")
 
 
 def correct_households(spark: SparkSession, folder: str, deletions: DataFrame | None = None) -> DataFrame:

@@ -120,3 +120,11 @@ def test_late_feedback_equals_a_full_replay(spark, small, scratch):
             expected[id_] = ("changed", sorted(c for c in old.asDict() if old[c] != new[c]))
     assert {id_: (r.change, r.variables) for id_, r in changes.items()} == expected
     assert changes
+
+
+def test_late_feedback_moves_whole_rows_once(spark, small, scratch, monkeypatch):
+    spark.conf.set("spark.siftwell.output.dir", scratch)
+    whole_rows, calls = inputs.whole_rows, []
+    monkeypatch.setattr(inputs, "whole_rows", lambda *given: calls.append(given) or whole_rows(*given))
+    jobs.apply_late_feedback(spark, small)
+    assert len(calls) == 1
