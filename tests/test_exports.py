@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from siftwell.functions.columns import col
-from siftwell.operators import logs
+from siftwell.operators import geo, logs
 from siftwell.plans import inputs, jobs
-from siftwell.sources import exports
+from siftwell.sources import exports, tables
 
 FORM = [
     ("f", 1, "start", "start"), ("f", 2, "begin_group", "grp"), ("f", 3, "integer", "n"), ("f", 4, "select_one yn", "one"),
@@ -128,3 +130,12 @@ def test_late_feedback_moves_whole_rows_once(spark, small, scratch, monkeypatch)
     monkeypatch.setattr(inputs, "whole_rows", lambda *given: calls.append(given) or whole_rows(*given))
     jobs.apply_late_feedback(spark, small)
     assert len(calls) == 1
+
+
+def test_manual_answers_of_all_levels_join_the_rows_once(spark, small, capsys):
+    resolved = geo.resolve_places(
+        inputs.households(spark, small, geo.PLACE_COLUMNS[1:]), tables.read_gazetteer(spark, small), tables.read_followup(spark, small)
+    )
+    capsys.readouterr()
+    resolved.explain()
+    assert len(re.findall(r"Join \[uuid#\d+\], \[[^\]]+\], LeftOuter", capsys.readouterr().out)) == 1
