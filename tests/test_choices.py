@@ -60,6 +60,13 @@ def test_months_follow_each_other_over_the_new_year(spark, offered):
     assert (march.n, march.previous_n, march.previous_share) == (1, None, None)
 
 
+def test_shares_come_from_counted_answers(spark, small, offered):
+    """Interviews are read once, to count their answers."""
+    analyses = [Analysis(None, "access_issues", "categorical", "g_district")]
+    shares = analysis.choice_shares(inputs.consolidate_households(spark, small), analyses, offered)
+    assert not [path for path in shares.inputFiles() if "/hh_" in path]
+
+
 def test_summary_equals_counting_in_python(spark, small):
     offered = {}
     for r in inputs.household_choices(spark, small).filter("kind = 'select_multiple'").collect():
