@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from siftwell.operators import analysis
+from siftwell.operators import analysis, forms
 from siftwell.operators.analysis import Analysis
 from siftwell.plans import inputs, jobs
 
@@ -67,6 +67,13 @@ def test_shares_come_from_counted_answers(spark, small, offered):
     assert not [path for path in shares.inputFiles() if "/hh_" in path]
 
 
+def test_each_answer_is_taken_apart_once(spark):
+    table = spark.createDataFrame([("a  c",), (" b",), (" ",), ("ab",), (None,)], "q string")
+    expanded = forms.expand_choices(table, [("q", ["a", "b", "c"])])
+    assert [tuple(row)[1:] for row in expanded.collect()] == [(1, 0, 1), (0, 1, 0), (None,) * 3, (0, 0, 0), (None,) * 3]
+    assert expanded._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_summary_equals_counting_in_python(spark, small):
     offered = {}
     for r in inputs.household_choices(spark, small).filter("kind = 'select_multiple'").collect():
