@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from siftwell.functions.numbers import localise_digits, normalise_digits
+from siftwell.functions.numbers import localise_digits, normalise_digits, to_number
 from siftwell.operators import analysis, display, forms, geo, harmonise, logs, quality, rows
 
 S = T.StringType()
@@ -176,6 +176,13 @@ def test_outlier_methods(spark, method, expected):
     assert sorted(r.old_value for r in out.collect()) == expected
 
 
+def test_numbers_are_read_without_copying_the_text(spark):
+    texts = ["5", " 5\t", "\n-1e3 ", ".5", "5.", "", " ", "5 5", "1d", "NaN", "NA", "\u0665", None]
+    read = text_df(spark, ["x"], [(text,) for text in texts]).select(to_number(F.col("x")).alias("x"))
+    assert [r.x for r in read.collect()] == [5.0, 5.0, -1000.0, 0.5, 5.0, *[None] * 8]
+    assert "regexp_replace" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_unknown_outlier_method(spark):
     df = text_df(spark, ["uuid", "x"], [("u", "1")])
     with pytest.raises(ValueError):
