@@ -190,6 +190,26 @@ def test_passages_with_every_eighth_word_changed(spark):
     assert len(found) >= 0.9 * 160
 
 
+def test_every_text_that_shares_a_passage_is_named(spark):
+    left, right = text(60, 35), text(61, 35)
+    middles = [left, right] * 6 + [f"{left} {right}"] * 6
+    rows = [(n, f"{text(800 + n, 90)} {middle} {text(900 + n, 90)}") for n, middle in enumerate(middles)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = set(range(12, 18))
+    assert {r.doc_id: {p.other_id for p in r.passages} for r in found} == {n: whole - {n} for n in whole}
+
+
+def test_passage_of_many_texts_links_all_of_them(spark):
+    passage, line = text(62, 60), text(63, 13)
+    rows = [(n, f"{text(21000 + n, 50)} {passage if n < 1500 else line} {text(24000 + n, 50)}") for n in range(2000)]
+    rows += [(n, f"{text(27000 + n, 50)} {line} {text(64, 50)}") for n in (2000, 2001)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    places = {r.doc_id: {p.other_id for p in r.passages} for r in found}
+    assert set(places) == {*range(1500), 2000, 2001}
+    assert places[2000] == {2001} and places[2001] == {2000}
+    assert all(b in places[a] or places[a] & places[b] for a in range(1500) for b in range(a))
+
+
 def test_identifiers_by_rule_and_context(spark, docs, nothing):
     # Made-up phone numbers; every fifth lacks its country code.
     numbers = [f"{'+1 555 ' if n % 5 else '555-'}{100 + n}-{2000 + n}" for n in range(100)]
